@@ -250,3 +250,294 @@ def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                              session.new_output_dir(spark, "nightly"), run_tests=False)
     rows = [(query, result.counts[table]) for query, table, _ in build.BUILD_STEPS]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+# Incremental maintenance ----------------------------------------------
+
+import datetime as _dt
+
+from cohortlens.operators import activity, approx, dimension_merge, insights, loading, models, timeline
+from cohortlens.plans import incremental
+from cohortlens.sources import export_csv
+from cohortlens.sources.tables import delivery_glob, stream_raw_events
+from cohortlens.operators import facts as facts_op
+from cohortlens.streaming import jobs as streams
+
+# The first delivery holds what had loaded by this instant; the second
+# delivery is refreshed as of the day after it ends.
+FIRST_DELIVERY_CUTOFF = _dt.datetime(2025, 7, 2, 0, 0, 0)
+REFRESH_AS_OF = _dt.date(2025, 7, 4)
+REFRESH_LOOKBACK_DAYS = 3
+
+
+def merge_increment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staged first delivery, then merge the second into it."""
+    staged = _stored(spark, inputs.staged(spark, data_dir), "staged")
+    path = session.new_output_dir(spark, "staged-merged")
+    build.store(spark, staged, path, "staged")
+    return incremental.merge_staged(spark, path, inputs.increment_events(spark, data_dir),
+                                    like=staged)
+
+
+def first_seen_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    old = inputs.staged(spark, data_dir)
+    new = staging.stage_events(inputs.both_deliveries(spark, data_dir))
+    return dimension_merge.first_seen_corrections(old, new)
+
+
+def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build facts from the first delivery, then refresh the lookback window
+    from both deliveries."""
+    path = session.new_output_dir(spark, "facts")
+    incremental.build_facts_table(spark, inputs.raw_events(spark, data_dir), path)
+    return incremental.refresh_facts(spark, path, inputs.both_deliveries(spark, data_dir),
+                                     REFRESH_AS_OF, REFRESH_LOOKBACK_DAYS)
+
+
+def merge_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    fresh = users.user_dimension(inputs.staged(spark, data_dir))
+    merged = dimension_merge.merge_user_dimension(
+        inputs.user_snapshot(spark, data_dir), fresh, FIRST_DELIVERY_CUTOFF)
+    path = session.new_output_dir(spark, "users-merged")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
+
+
+def user_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.user_history(inputs.staged(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.late_arrival_report(inputs.both_deliveries(spark, data_dir))
+
+
+def replay_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.replay_duplicate_report(inputs.raw_events(spark, data_dir))
+
+
+def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimension_merge.tier_migration(inputs.user_snapshot(spark, data_dir),
+                                          user_tiers(spark, data_dir))
+
+
+# Sources ---------------------------------------------------------------
+
+def load_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the CSV export; write loaded rows and quarantined lines apart."""
+    parsed = export_csv.parse_export_lines(inputs.export_lines(spark, data_dir))
+    root = session.new_output_dir(spark, "export")
+    parsed.write.mode("overwrite").parquet(f"{root}/parsed")
+    stored = spark.read.schema(parsed.schema).parquet(f"{root}/parsed")
+    export_csv.quarantined_rows(stored).write.mode("overwrite").parquet(f"{root}/quarantine")
+    loaded = export_csv.loaded_rows(stored)
+    loaded.write.mode("overwrite").parquet(f"{root}/raw_events")
+    return spark.read.schema(loaded.schema).parquet(f"{root}/raw_events")
+
+
+# Activity and insights ------------------------------------------------
+
+def active_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.active_user_counts(inputs.staged(spark, data_dir))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.rolling_active_users(inputs.staged(spark, data_dir))
+
+
+def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.metric_anomalies(inputs.staged(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.user_sessions(inputs.staged(spark, data_dir))
+
+
+def cohort_miles_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fct = _users_and_facts(spark, data_dir)
+    return insights.cohort_miles_ltv(fct)
+
+
+def miles_liability(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fct = _users_and_facts(spark, data_dir)
+    return insights.miles_liability(fct)
+
+
+def top_earners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fct = _users_and_facts(spark, data_dir)
+    return insights.top_earners_monthly(fct)
+
+
+def category_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fct = _users_and_facts(spark, data_dir)
+    return insights.category_share_by_country(fct)
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.rfm_scores(users.user_dimension(inputs.staged(spark, data_dir)))
+
+
+def platform_switching(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = inputs.staged(spark, data_dir)
+    return insights.platform_switching(users.user_dimension(staged), staged)
+
+
+def resurrection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.resurrection_gaps(growth_per_user(spark, data_dir))
+
+
+def churn_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = inputs.staged(spark, data_dir)
+    return insights.churn_by_tier(growth.growth_per_user(staged),
+                                  users.assign_tier(users.user_activity(staged)))
+
+
+def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, dim, fct = _users_and_facts(spark, data_dir)
+    return insights.channel_performance(dim, fct)
+
+
+def time_to_first_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.time_to_first_transaction(users.user_dimension(inputs.staged(spark, data_dir)))
+
+
+def new_user_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.new_user_activation(users.user_dimension(inputs.staged(spark, data_dir)))
+
+
+# Sketches --------------------------------------------------------------
+
+def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_active_users(inputs.staged(spark, data_dir))
+
+
+def approx_miles_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fct = _users_and_facts(spark, data_dir)
+    return approx.approx_miles_percentiles(fct)
+
+
+def approx_top_utm_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_utm_sources(inputs.staged(spark, data_dir))
+
+
+# Models ----------------------------------------------------------------
+
+def _last_event_date(staged: DataFrame):
+    return staged.agg(F.max("event_date")).first()[0]
+
+
+def _latest_full_month(last_day: _dt.date) -> _dt.date:
+    nxt = last_day + _dt.timedelta(days=1)
+    first = nxt.replace(day=1)
+    prev = first - _dt.timedelta(days=1)
+    return prev.replace(day=1)
+
+
+def lifecycle_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = inputs.staged(spark, data_dir)
+    last_month = _last_event_date(staged).replace(day=1)
+    return models.lifecycle_steady_state(growth.growth_per_user(staged), last_month)
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = inputs.staged(spark, data_dir)
+    full = _latest_full_month(_last_event_date(staged))
+    cutoff = (full - _dt.timedelta(days=1)).replace(day=1)
+    return models.churn_scores(staged, cutoff)
+
+
+def user_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.user_kmeans_segments(users.user_dimension(inputs.staged(spark, data_dir)))
+
+
+def miles_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, fct = _users_and_facts(spark, data_dir)
+    liability = insights.miles_liability(fct)
+    cal = activity.calendar(fct)
+    daily = cal.join(liability, "event_date", "left").select(
+        "event_date", F.coalesce("earned", F.lit(0.0)).alias("earned"),
+        F.coalesce("redeemed", F.lit(0.0)).alias("redeemed"))
+    return models.miles_forecast(daily)
+
+
+def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged, dim, fct = _users_and_facts(spark, data_dir)
+    full = _latest_full_month(_last_event_date(staged))
+    prev = (full - _dt.timedelta(days=1)).replace(day=1)
+    return models.anomaly_explanations(fct, dim, full, prev)
+
+
+# Streaming -------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    root = session.new_output_dir(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs.raw_events(spark, data_dir)
+    out, cp = _stream_dirs(spark, "stream-dau")
+    src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
+    streams.run_to_end(streams.start_append(
+        streams.daily_active_users(streams.stage_stream(src)), out, cp))
+    return spark.read.parquet(out).select("event_date", "active_users", "events")
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs.raw_events(spark, data_dir)
+    out, cp = _stream_dirs(spark, "stream-sessions")
+    src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
+    streams.run_to_end(streams.start_append(
+        streams.user_sessions(streams.stage_stream(src)), out, cp))
+    return spark.read.parquet(out).select("user_id", "session_start", "session_end", "events")
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted = inputs.accepted_values(spark, data_dir)
+    out, cp = _stream_dirs(spark, "stream-quarantine")
+    src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
+    q = streams.quarantine(src, accepted)
+    streams.run_to_end(streams.start_append(q, out, cp))
+    return spark.read.schema(q.schema).parquet(out).select(*q.columns)
+
+
+def stream_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs.raw_events(spark, data_dir)
+    out, cp = _stream_dirs(spark, "stream-first-touch")
+    src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
+    cleaned = staging.clean_events(src)
+    sink = streams.FirstTouchSink(out)
+    q = (cleaned.writeStream.foreachBatch(sink).option("checkpointLocation", cp)
+         .trigger(availableNow=True).start())
+    streams.run_to_end(q)
+    return spark.read.parquet(out)
+
+
+def stream_miles_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs.raw_events(spark, data_dir)
+    out, cp = _stream_dirs(spark, "stream-balance")
+    src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
+    sink = streams.BalanceSink(out)
+    q = (streams.stage_stream(src).writeStream.foreachBatch(sink)
+         .option("checkpointLocation", cp).trigger(availableNow=True).start())
+    streams.run_to_end(q)
+    return sink.current(spark)
+
+
+def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs.raw_events(spark, data_dir)
+    root = session.new_output_dir(spark, "stream-facts")
+    src = (spark.readStream.schema(inputs.raw_events(spark, data_dir).schema)
+           .option("maxFilesPerTrigger", 1)
+           .parquet(delivery_glob(data_dir, "event_stream", "event_increment")))
+    sink = streams.FactUpsertSink(f"{root}/facts", f"{root}/users")
+    q = (staging.clean_events(src).writeStream.foreachBatch(sink)
+         .option("checkpointLocation", f"{root}/checkpoint")
+         .trigger(availableNow=True).start())
+    streams.run_to_end(q)
+    return spark.read.schema(_facts_schema(spark, data_dir)).parquet(f"{root}/facts").select(
+        *facts_op.FACT_COLUMNS)
+
+
+def _facts_schema(spark, data_dir):
+    _, _, fct = _users_and_facts(spark, data_dir)
+    return fct.schema

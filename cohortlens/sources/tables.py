@@ -82,3 +82,9 @@ def stream_raw_events(spark: SparkSession, path_glob: str) -> DataFrame:
     file becomes part of a micro-batch.
     """
     return spark.readStream.schema(RAW_EVENT_SCHEMA).parquet(path_glob)
+
+
+def delivery_glob(data_dir: str, *names: str) -> str:
+    """A glob naming the delivery files ``<name>.parquet`` of a folder, for use
+    as a streaming file source (which needs a folder or a glob, not a file)."""
+    return f"{data_dir.rstrip('/')}/{{{','.join(names)}}}.parquet"
