@@ -272,9 +272,8 @@ REFRESH_LOOKBACK_DAYS = 3
 
 def merge_increment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged first delivery, then merge the second into it."""
-    staged = _stored(spark, inputs.staged(spark, data_dir), "staged")
-    path = session.new_output_dir(spark, "staged-merged")
-    build.store(spark, staged, path, "staged")
+    path = session.new_output_dir(spark, "staged")
+    staged = build.store(spark, inputs.staged(spark, data_dir), path, "staged")
     return incremental.merge_staged(spark, path, inputs.increment_events(spark, data_dir),
                                     like=staged)
 
