@@ -137,7 +137,8 @@ def miles_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> DataF
     """Seasonal forecast of daily miles earned and redeemed: for each of the
     next ``horizon`` days, the mean of the same weekday over the last
     ``weeks`` weeks, times the ratio of the latest four weeks to the four
-    before them (a damped trend). ``daily`` has one row per calendar day."""
+    before them (a damped trend), never below zero. ``daily`` has one row per
+    calendar day."""
     last = daily.agg(F.max("event_date")).first()[0]
     lo = F.date_sub(F.lit(last), 7 * weeks - 1)
     recent = daily.where(F.col("event_date") >= lo)
@@ -165,8 +166,10 @@ def miles_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> DataF
         F.date_add(F.lit(last), F.col("id").cast("int")).alias("forecast_date"))
     return (days.join(season, F.dayofweek("forecast_date") == F.col("_dow"), "left")
             .select("forecast_date",
-                    (F.coalesce("_e", F.lit(0.0)) * fe).alias("miles_earned_forecast"),
-                    (F.coalesce("_r", F.lit(0.0)) * fr).alias("miles_redeemed_forecast")))
+                    F.greatest(F.coalesce("_e", F.lit(0.0)) * fe, F.lit(0.0))
+                    .alias("miles_earned_forecast"),
+                    F.greatest(F.coalesce("_r", F.lit(0.0)) * fr, F.lit(0.0))
+                    .alias("miles_redeemed_forecast")))
 
 
 def anomaly_explanations(facts: DataFrame, users: DataFrame, current, previous) -> DataFrame:
