@@ -7,14 +7,21 @@ rows as stored; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import session
 from cohortlens.functions.periods import COHORT_GRAINS, WEEK, WEEK_SUNDAY
 from cohortlens.operators import (
-    cohorts, engagement, facts, growth, quality, reports, staging, users)
-from cohortlens.plans import build, inputs
+    activity, approx, cohorts, dimension_merge, engagement, facts, growth, insights, loading,
+    models, quality, reports, staging, timeline, users)
+from cohortlens.operators import facts as facts_op
+from cohortlens.plans import build, incremental, inputs
+from cohortlens.sources import export_csv
+from cohortlens.sources.tables import delivery_glob, stream_raw_events
+from cohortlens.streaming import jobs as streams
 
 
 def _users_and_facts(spark, data_dir):
@@ -254,15 +261,6 @@ def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Incremental maintenance ----------------------------------------------
 
-import datetime as _dt
-
-from cohortlens.operators import activity, approx, dimension_merge, insights, loading, models, timeline
-from cohortlens.plans import incremental
-from cohortlens.sources import export_csv
-from cohortlens.sources.tables import delivery_glob, stream_raw_events
-from cohortlens.operators import facts as facts_op
-from cohortlens.streaming import jobs as streams
-
 # The first delivery holds what had loaded by this instant; the second
 # delivery is refreshed as of the day after it ends.
 FIRST_DELIVERY_CUTOFF = _dt.datetime(2025, 7, 2, 0, 0, 0)
