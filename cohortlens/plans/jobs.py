@@ -20,7 +20,8 @@ from cohortlens.operators import (
 from cohortlens.operators import facts as facts_op
 from cohortlens.plans import build, incremental, inputs
 from cohortlens.sources import export_csv
-from cohortlens.sources.tables import delivery_glob, stream_raw_events
+from cohortlens.sources.tables import (
+    CSV_NULL, TIMESTAMP_CSV_FORMAT, delivery_glob, read_events, stream_raw_events)
 from cohortlens.streaming import jobs as streams
 
 
@@ -538,3 +539,25 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _facts_schema(spark, data_dir):
     _, _, fct = _users_and_facts(spark, data_dir)
     return fct.schema
+
+
+def stream_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged log kept by a streaming query with a 3-day watermark."""
+    inputs.raw_events(spark, data_dir)
+    out, cp = _stream_dirs(spark, "stream-staged")
+    src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
+    staged = streams.stage_stream(src)
+    streams.run_to_end(streams.start_append(staged, out, cp))
+    return spark.read.schema(staged.schema).parquet(out).select(*staged.columns)
+
+
+def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw delivery as CSV files with a header, then load them with
+    the typed CSV reader: a round trip of the delivery format."""
+    raw = inputs.raw_events(spark, data_dir)
+    path = session.new_output_dir(spark, "raw-csv")
+    (raw.write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("nullValue", CSV_NULL)
+     .option("timestampFormat", TIMESTAMP_CSV_FORMAT).csv(path))
+    return read_events(spark, path, "csv")

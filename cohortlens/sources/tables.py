@@ -88,3 +88,26 @@ def delivery_glob(data_dir: str, *names: str) -> str:
     """A glob naming the delivery files ``<name>.parquet`` of a folder, for use
     as a streaming file source (which needs a folder or a glob, not a file)."""
     return f"{data_dir.rstrip('/')}/{{{','.join(names)}}}.parquet"
+
+
+# Timestamps in CSV files: ISO date and time to the microsecond with offset.
+TIMESTAMP_CSV_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Marker of a NULL field in CSV files, so that empty strings stay empty.
+CSV_NULL = "\\N"
+
+
+def read_events(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """Raw events from Parquet or from CSV files with a header line.
+
+    CSV is read with the explicit raw schema in FAILFAST mode, so a value that
+    does not fit its column stops the load instead of turning into NULL.
+    """
+    if fmt == "parquet":
+        return read_raw_events(spark, location)
+    if fmt == "csv":
+        return (spark.read.schema(RAW_EVENT_SCHEMA).option("header", True)
+                .option("mode", "FAILFAST").option("multiLine", True)
+                .option("escape", '"').option("timestampFormat", TIMESTAMP_CSV_FORMAT)
+                .option("nullValue", CSV_NULL)
+                .csv(location))
+    raise ValueError(f"unsupported format: {fmt}")
