@@ -186,3 +186,23 @@ def test_empty_input_keeps_schemas(spark):
                cohorts.consecutive_retention(st), engagement.engagement_rollup(fct, dim)):
         assert df.count() == 0
     assert len(dim.columns) == 25 and len(fct.columns) == 23
+
+
+def test_strip_whitespace_matches_the_unicode_property(spark):
+    """The character-set trim equals a regular expression on the White_Space
+    property, including characters that merely look like space (zero-width
+    space U+200B, Mongolian vowel separator U+180E, the C0 separators
+    U+001C-U+001F), which both must keep."""
+    from cohortlens.functions.text import WHITE_SPACE, strip_whitespace
+
+    samples = [None, "", "a", " a ", "\t\n a b \r\x0b\x0c", "　x　", " \u0085y",
+               "​z​", "᠎q᠎", "\x1cw\x1f", "    ",
+               "  mid  dle  ", "  ​  ", "été ", "\U0001f600 "]
+    samples += [ch + "k" + ch for ch in WHITE_SPACE]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    regex = F.regexp_replace("s", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    rows = df.select("s", strip_whitespace("s").alias("got"), regex.alias("want")).collect()
+    assert len(rows) == len(samples)
+    for r in rows:
+        assert r["got"] == r["want"], repr(r["s"])
+    assert len(WHITE_SPACE) == 25
