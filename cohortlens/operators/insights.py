@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens import session
 from cohortlens.functions.periods import MONTH, between_by_label
 from cohortlens.functions.ranking import global_position, ntile_of_position, top_k_with_ties
 from cohortlens.operators.users import EARN, REDEEM
@@ -69,23 +70,31 @@ def rfm_scores(users: DataFrame, tiles: int = 5) -> DataFrame:
 
     Each score ranks users over the whole table with an exact distributed
     position, never a single-partition window; ties are split by user_id.
+
+    The per-user rows are checkpointed once, and again after each ranking
+    pass: a pass joins its rows with their partition offsets, so chaining
+    three passes on a live lineage would re-run everything upstream of the
+    user table eight times.
     """
+    session.shared_root(users.sparkSession)
+    picked = users.select("user_id", "last_event_date", "total_events",
+                          F.coalesce("miles_earned", F.lit(0.0)).alias("monetary")).checkpoint()
     # two scalars reach the driver: the last active day and the user count
-    as_of = users.agg(F.max("last_event_date")).first()[0]
-    base = users.select(
+    as_of = picked.agg(F.max("last_event_date")).first()[0]
+    n = F.lit(picked.count())
+    out = picked.select(
         "user_id",
         F.datediff(F.lit(as_of), "last_event_date").cast("long").alias("recency_days"),
         F.col("total_events").alias("frequency"),
-        F.coalesce("miles_earned", F.lit(0.0)).alias("monetary"))
-    n = F.lit(users.count())
-    out = base
+        "monetary")
     for name, order in (("r_score", F.col("recency_days").asc()),
                         ("f_score", F.col("frequency").desc()),
                         ("m_score", F.col("monetary").desc())):
         out = global_position(out, [order, F.col("user_id").asc()], "_pos")
         out = (out.withColumn(name, (tiles - ntile_of_position(F.col("_pos"), n, tiles))
                               .cast("long"))
-               .drop("_pos"))
+               .drop("_pos")
+               .checkpoint())
     return out.select("user_id", "recency_days", "frequency", "monetary",
                       "r_score", "f_score", "m_score")
 
