@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens import session
 from cohortlens.functions.periods import MONTH
 from cohortlens.operators.users import EARN, REDEEM, TRANSACTION_TYPES
 
@@ -30,15 +31,15 @@ def lifecycle_steady_state(states: DataFrame, last_month_of_data) -> DataFrame:
     last = F.lit(last_month_of_data).cast("date")
     in_range = F.col("activity_date") <= last
     cls = F.col("user_classification")
-    counts = monthly.agg(
+    # one pass over the monthly states; four scalars reach the driver
+    row_c = monthly.agg(
         F.count_if(in_range & (cls == "Retained")).alias("aa"),
         F.count_if(in_range & (cls == "Churned")).alias("ad"),
-        F.count_if(in_range & (cls == "Resurrected")).alias("da"))
-    pairs = (monthly.where(cls == "New")
-             .agg(F.sum(F.greatest(MONTH.between(last, F.col("activity_date")), F.lit(0)))
-                  .alias("pairs")))
-    row_c = counts.first()
-    total_pairs = pairs.first()["pairs"] or 0
+        F.count_if(in_range & (cls == "Resurrected")).alias("da"),
+        F.sum(F.when(cls == "New",
+                     F.greatest(MONTH.between(last, F.col("activity_date")), F.lit(0))))
+        .alias("pairs")).first()
+    total_pairs = row_c["pairs"] or 0
     aa, ad, da = row_c["aa"], row_c["ad"], row_c["da"]
     dd = total_pairs - aa - ad - da
     p_ad = ad / (aa + ad) if aa + ad else 0.0
@@ -87,8 +88,14 @@ CHURN_FEATURES = ["events", "active_days", "transactions", "earned", "redeemed",
 def churn_scores(staged: DataFrame, cutoff_month) -> DataFrame:
     """Probability that a user active in ``cutoff_month`` is inactive the
     month after, from a logistic regression trained on earlier months whose
-    outcome is known by the cutoff."""
-    feats = monthly_features(staged)
+    outcome is known by the cutoff.
+
+    The features (one row per user and active month) are checkpointed once:
+    the scaler, the learner and scoring each pass over them, and none of
+    them should re-run the event-level aggregation.
+    """
+    session.shared_root(staged.sparkSession)
+    feats = monthly_features(staged).checkpoint()
     cutoff = F.lit(cutoff_month).cast("date")
     label = (F.col("_next_month").isNull()
              | (F.col("_next_month") != F.add_months("event_month", 1))).cast("double")
@@ -112,16 +119,24 @@ SEGMENT_FEATURES = ["total_events", "active_months", "miles_earned", "miles_rede
 
 
 def user_kmeans_segments(users: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Behavioural segments by k-means on scaled, log-compressed lifetime features."""
-    as_of = users.agg(F.max("last_event_date")).first()[0]
-    base = users.select(
-        "user_id",
+    """Behavioural segments by k-means on scaled, log-compressed lifetime features.
+
+    The user rows are checkpointed once, so the as-of date, the scaler fit and
+    the k-means passes read them instead of rebuilding the user table.
+    """
+    session.shared_root(users.sparkSession)
+    picked = users.select(
+        "user_id", "last_event_date",
         F.col("total_events").cast("double").alias("total_events"),
         F.col("active_months").cast("double").alias("active_months"),
         F.coalesce("miles_earned", F.lit(0.0)).alias("miles_earned"),
         F.coalesce("miles_redeemed", F.lit(0.0)).alias("miles_redeemed"),
+        F.col("user_lifespan_days").cast("double").alias("lifespan_days")).checkpoint()
+    as_of = picked.agg(F.max("last_event_date")).first()[0]
+    base = picked.select(
+        "user_id", "total_events", "active_months", "miles_earned", "miles_redeemed",
         F.datediff(F.lit(as_of), "last_event_date").cast("double").alias("recency_days"),
-        F.col("user_lifespan_days").cast("double").alias("lifespan_days"))
+        "lifespan_days")
     logged = base.select("user_id", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"_{c}")
                                       for c in SEGMENT_FEATURES], *SEGMENT_FEATURES)
     pipe = Pipeline(stages=[
