@@ -244,9 +244,13 @@ def nightly_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight tables in order, test each, report rows and failed tests."""
     result = build.run_build(spark, inputs.raw_events(spark, data_dir),
                              session.new_output_dir(spark, "nightly"))
-    failed: dict[str, int] = {}
-    for table, t in result.tests.items():
-        failed[table] = t.where(~F.col("passed")).count()
+    tests = list(result.tests.values())
+    all_tests = tests[0]
+    for t in tests[1:]:
+        all_tests = all_tests.unionByName(t)
+    # one job for all tables; the result has one row per table
+    failed = {r["table_name"]: r["failed"] for r in all_tests.groupBy("table_name").agg(
+        F.count_if(~F.col("passed")).alias("failed")).collect()}
     rows = [(query, result.counts[table], failed.get(table, 0))
             for query, table, _ in build.BUILD_STEPS]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, failed_tests bigint")
