@@ -85,20 +85,26 @@ def merged_blocks(df: DataFrame, merge: Callable[[np.ndarray | None, bytes], np.
     """One row (block, data) for each block number of ``df`` (block int, data binary).
 
     ``merge`` takes the value so far, None at first, and the next data. Rows of
-    a block stream through its task one at a time, so a task holds its blocks'
-    values and never all the rows of a block.
+    a block stream through its task one at a time, so a task holds the value of
+    one block and never all the rows of a block.
     """
+    def merged(block: int, value: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict(
+            {"block": pa.array([block], pa.int32()), "data": pa.array([value.tobytes()], pa.binary())})
+
     def fold(batches):
-        held: dict[int, np.ndarray] = {}
+        current, value = None, None
         for batch in batches:
             for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held[block] = merge(held.get(block), data.as_py())
-        for block, value in held.items():
-            yield pa.RecordBatch.from_pydict(
-                {"block": pa.array([block], pa.int32()), "data": pa.array([value.tobytes()], pa.binary())})
+                if block != current and value is not None:
+                    yield merged(current, value)
+                    value = None
+                current, value = block, merge(value, data.as_py())
+        if value is not None:
+            yield merged(current, value)
 
     def blocks(frame):
-        return frame.repartition("block").mapInArrow(fold, "block int, data binary")
+        return frame.repartition("block").sortWithinPartitions("block").mapInArrow(fold, "block int, data binary")
 
     # Two levels: each block is first merged in up to 32 parts, so that many
     # contributing partitions do not meet in one task.
