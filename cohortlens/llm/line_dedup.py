@@ -130,7 +130,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int, keep_first: bool = False
                                               pa.array(n_dropped, pa.int64())], names=["text", "n_lines", "n_dropped"])
 
     cut = F.arrow_udf(without, "text string, n_lines bigint, n_dropped bigint")
-    done = rows.drop("suspects").join(drops, "row_no", "left").select("row", cut("text", "drop").alias("cut"))
+    done = rows.drop("suspects").join(drops.hint("merge"), "row_no", "left").select("row", cut("text", "drop").alias("cut"))
     columns = {c: F.col("row").getField(c) for c in others} | {text_col: F.col("cut.text")}
     order = [c for c in docs.columns if c in columns]
     return done.select(*(columns[c].alias(c) for c in order), "cut.n_lines", "cut.n_dropped")
