@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.tables import annotate, column, other_columns, stored
 
-#: Members of a bucket up to which its pairs are compared one by one.
-PAIRED_BUCKET = 64
+#: Members of a bucket up to which they are compared with each other.
+PAIRED_BUCKET = 512
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -44,10 +44,6 @@ def with_fingerprints(docs: DataFrame, words: int, text_col: str = "text") -> Da
     return annotate(docs, text_col, "simhash bigint", batches)
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
-
-
 def _variants(simhash: Column, segments: int) -> Column:
     """Each segment with each of its bits wiped out in turn: (segment and bit, remaining bits)."""
     width = 64 // segments
@@ -60,30 +56,53 @@ def _variants(simhash: Column, segments: int) -> Column:
     return F.array(*keys)
 
 
+def _linked(members: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Members that others of the same bucket lead to over close pairs, and the first member of each such group."""
+    close = np.bitwise_count(members[:, None] ^ members[None, :]) <= distance
+    first = np.arange(len(members))
+    while True:
+        nearest = np.where(close, first[None, :], len(members)).min(1)
+        if (nearest == first).all():
+            others = first != np.arange(len(members))
+            return members[others], members[first[others]]
+        first = nearest
+
+
+def _bucket_links(buckets: DataFrame, distance: int) -> DataFrame:
+    """(u, v) links that connect what is close within each bucket; ``all`` holds a bucket's fingerprints."""
+    def links(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = []
+            for members in batch:
+                u, v = _linked(np.sort(members.values.to_numpy().view(np.uint64)), distance)
+                rows.append(list(zip(u.view(np.int64).tolist(), v.view(np.int64).tolist())))
+            yield pa.array(rows, pa.list_(pa.struct([("u", pa.int64()), ("v", pa.int64())])))
+
+    run = F.arrow_udf(links, "array<struct<u:bigint,v:bigint>>")
+    return buckets.select(F.explode(run("all")).alias("link")).select("link.*").distinct()
+
+
 def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     """Links (u, v) between distinct fingerprints that connect all at most ``distance`` bits apart.
 
     With ``distance`` < 4, two such fingerprints differ by at most one bit in one
-    of (distance + 2) // 2 segments, so they share a variant of that segment with
-    one bit wiped out. Variants are joined by equality and the pairs' distance is
-    verified. Where many fingerprints share a variant, pairs would grow with the
-    square of their number; those fingerprints are matched by all their variants
-    with ``distance`` bits wiped out of the whole. All that share such a variant
-    are within the distance, so linking each to the smallest loses nothing.
+    of two segments (one segment for ``distance`` 1), so they share a variant of
+    that segment with one bit wiped out. Variants are joined by equality and the
+    distance is verified within each bucket. Where more than PAIRED_BUCKET
+    fingerprints share a variant, comparing them would grow with the square of
+    their number; those are matched by all their variants with ``distance`` bits
+    wiped out of the whole. All that share such a variant are within the
+    distance, so linking each to the smallest loses nothing.
     """
     if not 1 <= distance <= 3:
         raise ValueError("distance must be 1, 2 or 3")
-    segments = 1 if distance == 1 else 2
-    variants = prints.select("simhash", F.explode(_variants(F.col("simhash"), segments)).alias("key"))
-    buckets = (variants.groupBy("key").agg(F.count("*").alias("n"), F.min("simhash").alias("u"),
-                                           F.max("simhash").alias("v")).where("n > 1"))
-    buckets = stored(buckets, "variant-buckets")
-    pairs = buckets.where("n = 2").select("u", "v")
-    shared = stored(variants.join(buckets.where("n > 2").select("key", "n"), "key"), "variant-members")
-    few = shared.where(F.col("n") <= PAIRED_BUCKET)
-    members = few.groupBy("key").agg(F.collect_list("simhash").alias("all"))  # at most PAIRED_BUCKET each
-    some = members.select(F.explode("all").alias("u"), "all").select("u", F.explode("all").alias("v")).where("u < v")
-    near = pairs.union(some).where(_distance("u", "v") <= distance).distinct()
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.repartition(tasks, "simhash").select(
+        "simhash", F.explode(_variants(F.col("simhash"), 1 if distance == 1 else 2)).alias("key"))
+    counts = stored(variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "variant-buckets")
+    shared = stored(variants.join(counts.hint("merge"), "key"), "variant-members")
+    few = (shared.where(F.col("n") <= PAIRED_BUCKET).groupBy("key")
+           .agg(F.collect_list("simhash").alias("all")))  # at most PAIRED_BUCKET each
     crowded = shared.where(F.col("n") > PAIRED_BUCKET).select("simhash").distinct()
     wiped = crowded.select("simhash", F.lit(0).cast("long").alias("mask"), F.lit(-1).alias("bit"))
     for _ in range(distance):
@@ -92,7 +111,7 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
     keyed = wiped.select("simhash", "mask", F.col("simhash").bitwiseAND(F.bitwise_not("mask")).alias("rest"))
     least = keyed.groupBy("mask", "rest").agg(F.min("simhash").alias("u"), F.count("*").alias("n")).where("n > 1")
     stars = keyed.join(least.drop("n"), ["mask", "rest"]).select("u", F.col("simhash").alias("v")).where("u < v")
-    return near.union(stars.distinct())
+    return _bucket_links(few, distance).union(stars.distinct())
 
 
 def _fingerprint_roots(rows: DataFrame, distance: int) -> DataFrame:
