@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import json
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,33 +16,70 @@ from tokenizers import Tokenizer
 from cohortlens.llm.sharding import running_totals
 from cohortlens.llm.tables import column, other_columns, stored
 
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+#: Distinct words whose ids a Python worker remembers, before it starts anew.
+REMEMBERED_WORDS = 1_000_000
+_ENCODED_AT_ONCE = 512
+_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that never joins characters across a blank or newline.
+    """Token ids of texts by a BPE tokenizer of lower-case words.
 
-    Each distinct word is encoded once and remembered, which gives the same ids
-    as encoding whole texts and is several times faster.
+    For tokenizers whose tokens never reach across a blank or newline, nor from a
+    letter or digit into punctuation, and whose last token of a word ends with
+    the mark of word ends. Each distinct word is then encoded once and remembered,
+    which gives the ids of the whole text and is several times faster.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
+        mark = json.loads(tokenizer_json)["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        """The ids of each text and ``end_id``, packed in ``dtype``."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-            new = list({word for words in split for word in words if word})
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, self.dtype).tobytes()
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        stems = {word: word.rstrip(_PUNCTUATION) for word in words}
+        stems = {word: stem if stem[-1:].isalnum() else word for word, stem in stems.items()}
+        new = {part for word, stem in stems.items() for part in (stem, word[len(stem):])}.difference(self.known)
+        plain = [part for part in new if part.isalpha()]
+        for i in range(0, len(plain), _ENCODED_AT_ONCE):
+            some = plain[i:i + _ENCODED_AT_ONCE]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = ((np.nonzero(self.ends_word[ids])[0] + 1) * ids.itemsize).tolist()
+            packed = ids.tobytes()
+            self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *ends], ends, strict=False))))
+        for part in new.difference(plain):
+            self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, self.dtype).tobytes()
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
+
+    def encode(self, text: str, end_id: int) -> bytes:
+        """The ids of a text and ``end_id``, packed in ``dtype``."""
         end = np.array([end_id], self.dtype).tobytes()
-        return [b"".join([*map(self.known.__getitem__, words), end]) for words in split]
+        lower = text.lower()
+        # The names of special tokens are told apart by case, and the lower case of
+        # capital sigma depends on its place in the word: such texts are encoded whole.
+        if "\u03a3" in text or any(name in lower for name in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes() + end
+        words = lower.replace("\n", " ").split(" ")
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known = {"": b""}
+                new = set(words)
+            self._learn(new)
+        return b"".join([*map(self.known.__getitem__, words), end])
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder that a Python worker keeps from task to task."""
+    return WordEncoder(tokenizer_json)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str, source_col: str,
@@ -49,9 +88,9 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, text_col: str,
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         for batch in texts:
-            ids = encoder.encode([t or "" for t in batch.to_pylist()], end_id)
+            ids = [encoder.encode(text.as_py() or "", end_id) for text in batch]
             yield pa.StructArray.from_arrays(
                 [pa.array(ids, pa.binary()), pa.array([len(x) // encoder.dtype.itemsize for x in ids], pa.int64())],
                 names=["ids", "n"])
