@@ -96,8 +96,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fitted on the labelled documents outside fold 0 of 5."""
-    labelled = docs.where(_fold(5) != 0).join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.fit(labelled)
+    return toxicity.fit(docs, labels.where(_fold(5) != 0))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 def by_label(rows: DataFrame, label: str, key: str, at_most: int) -> DataFrame:
     """About ``at_most`` rows of each label with ``weight``, the rows that each stands for.
 
-    Rows are chosen by a hash of ``key``, so the same rows are chosen every time
-    and the rest is never gathered. Rows without a label are left out.
+    Rows are chosen where they lie, by a hash of ``key``, so the same rows are
+    chosen every time. Rows without a label are left out. Labels are the classes
+    of a classifier, so their counts are few and go through the driver.
     """
-    rows = rows.where(F.col(label).isNotNull())
-    counts = rows.groupBy(label).agg(F.greatest(F.count("*") / at_most, F.lit(1.0)).alias("weight"))
+    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    if not counts:
+        return rows.limit(0).withColumn("weight", F.lit(1.0))
+    weights = F.create_map(*(F.lit(x) for value, n in counts for x in (value, max(n / at_most, 1.0))))
     unit = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / (1 << 30)
-    return rows.join(counts, label).where(unit * F.col("weight") < 1)
+    return rows.withColumn("weight", weights[F.col(label)]).where(unit * F.col("weight") < 1)

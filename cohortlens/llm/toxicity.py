@@ -19,7 +19,7 @@ ORDER = 8
 #: Part of a toxic text's words that are drawn from the toxic model; the rest is ordinary.
 TOXIC_SHARE = 0.005
 #: Labelled documents of each class that the models are fitted on.
-DOCUMENTS_PER_CLASS = 3_000
+DOCUMENTS_PER_CLASS = 2_000
 #: Words whose evidence a Python worker remembers, before it starts anew.
 REMEMBERED_WORDS = 300_000
 _DISCOUNT = 0.75
@@ -160,17 +160,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") ->
     return with_evidence(rows, model).where("toxic_score < 0.5").select("row.*")
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-        documents_per_class: int = DOCUMENTS_PER_CLASS) -> ToxicityModel:
-    """Both class models from rows labelled 0 or 1, and a calibrated score.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "toxic", documents_per_class: int = DOCUMENTS_PER_CLASS) -> ToxicityModel:
+    """Both class models from documents labelled 0 or 1, and a calibrated score.
 
-    About ``documents_per_class`` rows of each class are used. Four in five give
-    the n-gram counts; on the others, logistic regression turns the evidence into
-    the probability of label 1 among all labelled rows. Without rows of both
-    classes every text scores the share of label 1, or 0 without any labels.
+    ``labels`` has one label for an id; rows without an id, a label or a document
+    are left out. About ``documents_per_class`` rows of each class are used. Four
+    in five give the n-gram counts; on the others, logistic regression turns the
+    evidence into the probability of label 1 among all labelled rows. Without
+    rows of both classes every text scores the share of label 1, or 0 without
+    any labels.
     """
-    rows = labelled.select(column(text_col).alias("text"), column(label_col).cast("int").alias("label"))
-    sample = stored(by_label(rows.where("label in (0, 1)"), "label", "text", documents_per_class), "toxicity-sample")
+    marked = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
+    chosen = by_label(marked.where("id is not null and label in (0, 1)"), "label", "id", documents_per_class)
+    texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
+    sample = stored(texts.join(F.broadcast(chosen), "id"), "toxicity-sample")  # two classes of bounded samples
     held_out = F.pmod(F.xxhash64(F.lit("calibration"), "text"), F.lit(5)) == 0
     model = ToxicityModel(_gram_counts(sample.where(~held_out), "text", "label"))
     scored = with_evidence(sample.where(held_out), model).select("toxic_evidence", "label", "weight").collect()
