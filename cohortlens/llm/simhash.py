@@ -158,4 +158,5 @@ def keep_one_of_each_group(docs: DataFrame, words: int, distance: int, id_col: s
     keys = rows.select("simhash", F.struct(F.col("row").getField(id_col).isNull(), F.col("row").getField(id_col),
                                            "row_no").alias("place"))
     firsts = keys.join(_fingerprint_roots(rows, distance), "simhash").groupBy("root").agg(F.min("place").alias("first"))
-    return rows.join(stored(firsts.select("first.row_no"), "kept-rows"), "row_no", "left_semi").select("row.*")
+    kept = stored(firsts.select("first.row_no"), "kept-rows")
+    return rows.join(kept.hint("merge"), "row_no", "left_semi").select("row.*")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from cohortlens import session
 
 #: Bytes of one Arrow batch sent to a Python worker, so that long texts stay in bounded memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:

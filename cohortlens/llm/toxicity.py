@@ -19,9 +19,9 @@ ORDER = 8
 #: Part of a toxic text's words that are drawn from the toxic model; the rest is ordinary.
 TOXIC_SHARE = 0.005
 #: Labelled documents of each class that the models are fitted on.
-DOCUMENTS_PER_CLASS = 2_000
+DOCUMENTS_PER_CLASS = 1_000
 #: Words whose evidence a Python worker remembers, before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 _DISCOUNT = 0.75
 _LETTERS = re.compile(r"[^\W\d_]+")
 
