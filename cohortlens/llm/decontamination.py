@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bloom
-from cohortlens.llm.tables import column, merged_blocks, other_columns, stored
+from cohortlens.llm.tables import block_row, block_value, column, merged_blocks, other_columns, stored
 
 #: log2 of the bits of the filter that spares most fingerprints the join: 2 MB.
 FILTER_BITS = 24
@@ -80,14 +80,11 @@ def _print_filter(prints: DataFrame) -> np.ndarray:
         bitmap = bloom.empty(FILTER_BITS)
         for batch in batches:
             bloom.add(bitmap, bloom.places(batch.column(0).to_numpy().view(np.uint64), bitmap))
-        yield pa.RecordBatch.from_pydict({"block": pa.array([0], pa.int32()), "data": pa.array([bitmap.tobytes()])})
+        yield block_row(0, bitmap)
 
-    def either(held, data):
-        new = np.frombuffer(data, np.uint8)
-        return new.copy() if held is None else held | new
-
-    merged = merged_blocks(prints.mapInArrow(fill, "block int, data binary"), either, "fingerprint-filter").first()
-    return np.frombuffer(merged.data, np.uint8) if merged else bloom.empty(FILTER_BITS)
+    merged = merged_blocks(prints.mapInArrow(fill, "block int, data binary"), np.bitwise_or,
+                           "fingerprint-filter").first()
+    return block_value(merged.data) if merged else bloom.empty(FILTER_BITS)
 
 
 def _matches(rows: DataFrame, spans: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import bloom
-from cohortlens.llm.tables import column, merged_blocks, other_columns, stored
+from cohortlens.llm.tables import block_row, block_value, column, merged_blocks, other_columns, stored
 
 #: log2 of the bits of each Bloom filter: 16 MB, whatever the size of the input.
 FILTER_BITS = 27
@@ -29,14 +29,10 @@ def _hashes(keys) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64)
 
 
-def _merge_seen(held: np.ndarray | None, data: bytes) -> np.ndarray:
-    """Two seen filters, once above twice: what both have seen once has been seen twice."""
-    new = np.frombuffer(data, np.uint8).reshape(2, -1)
-    if held is None:
-        return new.copy()
-    held[1] |= new[1] | (held[0] & new[0])
-    held[0] |= new[0]
-    return held
+def _merge_seen(held: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Two filters, once-seen then twice-seen: what both have seen once has been seen twice."""
+    (held_once, held_twice), (once, twice) = held.reshape(2, -1), new.reshape(2, -1)
+    return np.concatenate([held_once | once, held_twice | twice | held_once & once])
 
 
 def repeated_line_filter(docs: DataFrame, text_col: str = "text", bits: int = FILTER_BITS) -> np.ndarray:
@@ -61,14 +57,13 @@ def repeated_line_filter(docs: DataFrame, text_col: str = "text", bits: int = FI
         for block in range(1 << (bits - block_bits)):
             part = np.stack([once[block * size:(block + 1) * size], twice[block * size:(block + 1) * size]])
             if part.any():
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
-                                                  "data": pa.array([part.tobytes()], pa.binary())})
+                yield block_row(block, part)
 
     filters = docs.select(column(text_col).cast("binary")).mapInArrow(seen, "block int, data binary")
     merged = merged_blocks(filters, _merge_seen, "line-filters")
     twice = np.zeros((1 << (bits - block_bits), 1 << (block_bits - 3)), np.uint8)
     for row in merged.toLocalIterator():  # 2**bits bits in all
-        twice[row.block] = np.frombuffer(row.data, np.uint8).reshape(2, -1)[1]
+        twice[row.block] = block_value(row.data).reshape(2, -1)[1]
     return twice.reshape(-1)
 
 

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import annotate, column, merged_blocks, stored
+from cohortlens.llm.tables import annotate, block_row, block_value, column, merged_blocks, stored
 
 #: Words are counted in so many counters, by hash.
 COUNTERS = 1 << 18
@@ -159,18 +159,13 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, text_co
             if waiting:
                 seen += step()
             if seen:
-                total = np.append(local.weights.astype(np.float64) * seen, seen)
-                yield pa.RecordBatch.from_pydict({"block": pa.array([0], pa.int32()), "data": pa.array([total.tobytes()])})
-
-        def add(held, data):
-            new = np.frombuffer(data, np.float64)
-            return new.copy() if held is None else held + new
+                yield block_row(0, np.append(local.weights.astype(np.float64) * seen, seen))
 
         parts = docs.select(column(text_col).cast("binary")).mapInArrow(learn, "block int, data binary")
-        total = merged_blocks(parts, add, "network-weights").first()
+        total = merged_blocks(parts, np.add, "network-weights", np.float64).first()
         if total is None:
             break
-        summed = np.frombuffer(total.data, np.float64)
+        summed = block_value(total.data, np.float64)
         network = WindowNetwork(summed[:-1] / summed[-1])
     return network
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -80,28 +81,38 @@ def lower_ascii(text):
         F.translate(text, upper, lower))
 
 
-def merged_blocks(df: DataFrame, merge: Callable[[np.ndarray | None, bytes], np.ndarray],
-                  name: str) -> DataFrame:
-    """One row (block, data) for each block number of ``df`` (block int, data binary).
+def block_row(block: int, value: np.ndarray) -> pa.RecordBatch:
+    """One row (block int, data binary) with the array's bytes, compressed: filters are mostly zeros."""
+    return pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
+                                       "data": pa.array([zlib.compress(value.tobytes(), 1)], pa.binary())})
+
+
+def block_value(data: bytes, dtype: type = np.uint8) -> np.ndarray:
+    """The array of a row made by ``block_row``."""
+    return np.frombuffer(zlib.decompress(data), dtype)
 
-    ``merge`` takes the value so far, None at first, and the next data. Rows of
-    a block stream through its task one at a time, so a task holds the value of
-    one block and never all the rows of a block.
-    """
-    def merged(block: int, value: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict(
-            {"block": pa.array([block], pa.int32()), "data": pa.array([value.tobytes()], pa.binary())})
 
+def merged_blocks(df: DataFrame, merge: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str,
+                  dtype: type = np.uint8) -> DataFrame:
+    """One row for each block number of ``df``, whose rows are made by ``block_row``.
+
+    ``merge`` takes the value so far and the next. Rows of a block stream through
+    its task one at a time, so a task holds the value of one block and never all
+    the rows of a block.
+    """
     def fold(batches):
         current, value = None, None
         for batch in batches:
             for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if block != current and value is not None:
-                    yield merged(current, value)
-                    value = None
-                current, value = block, merge(value, data.as_py())
+                new = block_value(data.as_py(), dtype)
+                if block == current:
+                    value = merge(value, new)
+                else:
+                    if value is not None:
+                        yield block_row(current, value)
+                    current, value = block, new
         if value is not None:
-            yield merged(current, value)
+            yield block_row(current, value)
 
     def blocks(frame):
         return frame.repartition("block").sortWithinPartitions("block").mapInArrow(fold, "block int, data binary")
