@@ -12,11 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens import session
+
 
 def global_position(df: DataFrame, order: list[Column], out: str = "_pos") -> DataFrame:
-    """Add a 0-based position in the total order ``order`` (which must be unique)."""
+    """Add a 0-based position in the total order ``order`` (which must be unique).
+
+    The dealt rows are checkpointed before they are counted and numbered:
+    range bounds come from a sample, and dealing the rows again could place
+    them in other partitions than those that were counted.
+    """
+    session.shared_root(df.sparkSession)
     parted = (df.repartitionByRange(*order)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
     local = parted.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)) - 1)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -16,32 +16,37 @@ FACT_COLUMNS = [
 ]
 
 
+def flagged_events(staged: DataFrame) -> DataFrame:
+    """Staged events with zero-filled miles and event-type flags: the facts that
+    need nothing from the user, and so no join. All five flags are NULL when
+    the event type is NULL."""
+    et = F.col("event_type")
+    return staged.select(
+        "event_id", "user_id", "event_time", "event_date", "event_week", "event_month",
+        "event_type", "transaction_category",
+        F.coalesce("miles_amount", F.lit(0.0)).alias("miles_amount"),
+        F.col("miles_amount").alias("raw_miles_amount"),
+        "platform", "utm_source", "country", "gender",
+        et.isin(*TRANSACTION_TYPES).alias("is_transactional"),
+        (et == EARN).alias("is_earning"),
+        (et == REDEEM).alias("is_redemption"),
+        et.isin(LIKE, SHARE).alias("is_social"),
+        (et == SEARCH).alias("is_discovery"))
+
+
 def event_facts(staged: DataFrame, users: DataFrame) -> DataFrame:
-    """Join staged events to the user's first-seen dates and add flags.
+    """Flagged events joined to the user's first-seen dates.
 
     The user side grows with the data, so the join strategy is left to AQE:
     a broadcast while the projected user table is small, a sort-merge join
     (with skew splitting for a hot user) beyond that. Only the two first-seen
     dates are taken from the user; gender, country and platform stay
-    event-level. All five flags are NULL when the event type is NULL.
+    event-level.
     """
     firsts = users.select("user_id", "first_event_date", "first_event_month")
-    et = F.col("event_type")
-    return (staged.join(firsts, "user_id", "inner")
-            .select(
-                "event_id", "user_id", "event_time", "event_date", "event_week",
-                "event_month", "first_event_date", "first_event_month",
-                F.datediff("event_date", "first_event_date").cast("long")
-                .alias("first_touch_days"),
-                F.round(F.months_between("event_month", "first_event_month"))
-                .cast("long").alias("first_touch_months"),
-                "event_type", "transaction_category",
-                F.coalesce("miles_amount", F.lit(0.0)).alias("miles_amount"),
-                F.col("miles_amount").alias("raw_miles_amount"),
-                "platform", "utm_source", "country", "gender",
-                et.isin(*TRANSACTION_TYPES).alias("is_transactional"),
-                (et == EARN).alias("is_earning"),
-                (et == REDEEM).alias("is_redemption"),
-                et.isin(LIKE, SHARE).alias("is_social"),
-                (et == SEARCH).alias("is_discovery"),
-            ))
+    return (flagged_events(staged).join(firsts, "user_id", "inner")
+            .withColumn("first_touch_days",
+                        F.datediff("event_date", "first_event_date").cast("long"))
+            .withColumn("first_touch_months",
+                        F.round(F.months_between("event_month", "first_event_month")).cast("long"))
+            .select(*FACT_COLUMNS))

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import session
@@ -148,42 +148,38 @@ def user_kmeans_segments(users: DataFrame, k: int = 5, seed: int = 7) -> DataFra
                       *SEGMENT_FEATURES)
 
 
-def miles_forecast(daily: DataFrame, horizon: int = 28, weeks: int = 8) -> DataFrame:
-    """Seasonal forecast of daily miles earned and redeemed: for each of the
-    next ``horizon`` days, the mean of the same weekday over the last
-    ``weeks`` weeks, times the ratio of the latest four weeks to the four
-    before them (a damped trend), never below zero. ``daily`` has one row per
+def miles_forecast(daily: DataFrame, horizon: int = 28, half_life_days: int = 28) -> DataFrame:
+    """Seasonal forecast of daily miles earned and redeemed for the next
+    ``horizon`` days, from every day of the series.
+
+    A day's weight halves every ``half_life_days``. A forecast day gets the
+    weighted mean of its weekday, times half the relative gap between the
+    weighted mean of all days and the same mean with a half-life four times as
+    long (a damped trend), never below zero. ``daily`` has one row per
     calendar day."""
     last = daily.agg(F.max("event_date")).first()[0]
-    lo = F.date_sub(F.lit(last), 7 * weeks - 1)
-    recent = daily.where(F.col("event_date") >= lo)
-    dow = F.dayofweek("event_date")
-    season = recent.groupBy(dow.alias("_dow")).agg(
-        F.avg("earned").alias("_e"), F.avg("redeemed").alias("_r"))
-    d4 = F.date_sub(F.lit(last), 27)
-    d8 = F.date_sub(F.lit(last), 55)
-    trend = daily.agg(
-        F.sum(F.when(F.col("event_date") >= d4, F.col("earned"))).alias("e_now"),
-        F.sum(F.when((F.col("event_date") >= d8) & (F.col("event_date") < d4),
-                     F.col("earned"))).alias("e_before"),
-        F.sum(F.when(F.col("event_date") >= d4, F.col("redeemed"))).alias("r_now"),
-        F.sum(F.when((F.col("event_date") >= d8) & (F.col("event_date") < d4),
-                     F.col("redeemed"))).alias("r_before")).first()
-
-    def ratio(now, before):
-        if not before or not now:
-            return 1.0
-        r = now / before
-        return 1.0 + 0.5 * (min(max(r, 0.5), 2.0) - 1.0)
-
-    fe, fr = ratio(trend["e_now"], trend["e_before"]), ratio(trend["r_now"], trend["r_before"])
+    age = F.datediff(F.lit(last), "event_date")
+
+    def mean(column: str, half_life: int) -> Column:
+        weight = F.pow(F.lit(0.5), age / half_life)
+        return F.sum(F.col(column) * weight) / F.sum(weight)
+
+    season = daily.groupBy(F.dayofweek("event_date").alias("_dow")).agg(
+        mean("earned", half_life_days).alias("_e"), mean("redeemed", half_life_days).alias("_r"))
+    levels = daily.agg(*[mean(c, h).alias(f"{c}_{name}") for c in ("earned", "redeemed")
+                         for name, h in (("now", half_life_days), ("before", 4 * half_life_days))]).first()
+
+    def trend(column: str) -> float:
+        now, before = levels[f"{column}_now"], levels[f"{column}_before"]
+        return 1.0 + 0.5 * (now / before - 1.0) if before else 1.0
+
     days = daily.sparkSession.range(1, horizon + 1).select(
         F.date_add(F.lit(last), F.col("id").cast("int")).alias("forecast_date"))
     return (days.join(season, F.dayofweek("forecast_date") == F.col("_dow"), "left")
             .select("forecast_date",
-                    F.greatest(F.coalesce("_e", F.lit(0.0)) * fe, F.lit(0.0))
+                    F.greatest(F.coalesce("_e", F.lit(0.0)) * trend("earned"), F.lit(0.0))
                     .alias("miles_earned_forecast"),
-                    F.greatest(F.coalesce("_r", F.lit(0.0)) * fr, F.lit(0.0))
+                    F.greatest(F.coalesce("_r", F.lit(0.0)) * trend("redeemed"), F.lit(0.0))
                     .alias("miles_redeemed_forecast")))
 
 

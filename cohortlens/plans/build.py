@@ -154,5 +154,6 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str,
         if run_tests:
             t = table_tests(table, stored[table])
             if t is not None:
-                tests[table] = with_passed(t)
+                # a few rows per table, evaluated before the next table is built
+                tests[table] = spark.createDataFrame(with_passed(t).collect(), with_passed(t).schema)
     return BuildResult(stored, tests, counts)

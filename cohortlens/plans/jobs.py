@@ -31,6 +31,10 @@ def _users_and_facts(spark, data_dir):
     return staged, dim, facts.event_facts(staged, dim)
 
 
+def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.flagged_events(inputs.staged(spark, data_dir))
+
+
 def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     return build.store(spark, df, session.new_output_dir(spark, table), table)
 
@@ -151,7 +155,7 @@ def quick_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def miles_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return reports.miles_trend(fct)
 
 
@@ -162,12 +166,12 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return reports.category_breakdown(fct)
 
 
 def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return reports.event_type_distribution(fct)
 
 
@@ -193,7 +197,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return quality.check_unique(fct, ["event_id"])
 
 
@@ -203,7 +207,7 @@ def check_duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_negative_miles(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return quality.check_non_negative(
         fct, "miles_amount", ["event_id", "user_id", "event_date", "event_type", "miles_amount"])
 
@@ -224,9 +228,10 @@ def validate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = quality.validate_raw_events(inputs.raw_events(spark, data_dir),
                                           inputs.accepted_values(spark, data_dir))
     root = session.new_output_dir(spark, "validated")
-    checked.write.mode("overwrite").partitionBy("reason").parquet(root)
-    stored = spark.read.schema(checked.schema).parquet(root).select(*checked.columns)
-    return stored
+    accepted, quarantined = f"{root}/accepted", f"{root}/quarantined"
+    checked.where(F.col("reason").isNull()).write.parquet(accepted)
+    checked.where(F.col("reason").isNotNull()).write.parquet(quarantined)
+    return spark.read.schema(checked.schema).parquet(accepted, quarantined)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,7 +273,7 @@ def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The first delivery holds what had loaded by this instant; the second
 # delivery is refreshed as of the day after it ends.
-FIRST_DELIVERY_CUTOFF = _dt.datetime(2025, 7, 2, 0, 0, 0)
+FIRST_DELIVERY_CUTOFF = _dt.datetime(2025, 7, 2, tzinfo=_dt.timezone.utc)
 REFRESH_AS_OF = _dt.date(2025, 7, 4)
 REFRESH_LOOKBACK_DAYS = 3
 
@@ -306,7 +311,15 @@ def merge_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeline.user_history(inputs.staged(spark, data_dir))
+    """Store the history of what had loaded before the last loading day, then merge that day's rows into it."""
+    raw = inputs.raw_events(spark, data_dir)
+    last_day = raw.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    is_new = F.to_date("loaded_at") == F.lit(last_day)
+    history = timeline.user_history(staging.stage_events(raw.where(~is_new)))
+    path = session.new_output_dir(spark, "user-history")
+    history.write.parquet(path)
+    stored = spark.read.schema(history.schema).parquet(path)
+    return incremental.merge_history(stored, staging.stage_events(raw), raw.where(is_new))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,17 +373,17 @@ def cohort_miles_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def miles_liability(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return insights.miles_liability(fct)
 
 
 def top_earners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return insights.top_earners_monthly(fct)
 
 
 def category_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return insights.category_share_by_country(fct)
 
 
@@ -413,7 +426,7 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_miles_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     return approx.approx_miles_percentiles(fct)
 
 
@@ -452,7 +465,7 @@ def user_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def miles_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, fct = _users_and_facts(spark, data_dir)
+    fct = _flagged(spark, data_dir)
     liability = insights.miles_liability(fct)
     cal = activity.calendar(fct)
     daily = cal.join(liability, "event_date", "left").select(

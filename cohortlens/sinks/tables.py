@@ -3,20 +3,22 @@
 Partitioned tables are range-partitioned on (partition columns, cluster
 columns) before the write: each task then holds a contiguous slice of dates,
 writes few files, and no single date has to fit in one task, which a plain
-``repartition(date)`` would require. Rows are sorted within each file on the
+``repartition(date)`` would require. A hash of the row comes last in the range
+keys, so that rows with equal keys can also be dealt to several tasks. Rows are sorted within each file on the
 clustering columns so Parquet row-group statistics can skip data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _layout(df: DataFrame, partition_by: list[str], sort_by: list[str]) -> DataFrame:
     keys = [*partition_by, *sort_by]
     if not keys:
         return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(*keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
