@@ -17,7 +17,7 @@ from cohortlens.llm.sharding import running_totals
 from cohortlens.llm.tables import column, other_columns, stored
 
 #: Distinct words whose ids a Python worker remembers, before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 _ENCODED_AT_ONCE = 512
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
