@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import json
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -78,7 +79,11 @@ class WordEncoder:
 
 @functools.lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder that a Python worker keeps from task to task."""
+    """The encoder that a Python worker keeps from task to task.
+
+    It runs in one thread: a task has one core, and more threads take more memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer_json)
 
 
