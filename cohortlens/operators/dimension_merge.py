@@ -14,9 +14,10 @@ SNAPSHOT_COLUMNS = [
 
 def latest_snapshot_rows(snapshot: DataFrame) -> DataFrame:
     """One stored row per non-NULL user id: the latest ``updated_at``, ties
-    broken by the smallest ``total_events``."""
-    w = Window.partitionBy("user_id").orderBy(F.col("updated_at").desc(),
-                                              F.col("total_events").asc_nulls_last())
+    broken by the smallest ``total_events``, then by the other columns in order."""
+    ties = [c for c in SNAPSHOT_COLUMNS if c not in ("user_id", "updated_at", "total_events")]
+    w = Window.partitionBy("user_id").orderBy(
+        F.col("updated_at").desc(), *[F.col(c).asc_nulls_last() for c in ["total_events", *ties]])
     return (snapshot.where(F.col("user_id").isNotNull())
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
@@ -55,3 +56,18 @@ def first_seen_corrections(old_staged: DataFrame, new_staged: DataFrame) -> Data
             .where(F.col("new_first_event_date") < F.col("old_first_event_date"))
             .select("user_id", "old_first_event_date", "new_first_event_date",
                     "rows_to_restate"))
+
+
+def audit_snapshot(snapshot: DataFrame, rebuilt_users: DataFrame) -> DataFrame:
+    """Every user of the stored dimension or of one rebuilt from events, with the
+    names of the columns that differ between the two."""
+    compared = [c for c in SNAPSHOT_COLUMNS if c not in ("user_id", "updated_at")]
+    stored = latest_snapshot_rows(snapshot).select("user_id", F.struct(*compared).alias("_stored"))
+    rebuilt = rebuilt_users.select("user_id", F.struct(*compared).alias("_rebuilt"))
+    differing = F.concat_ws(",", *[
+        F.when(~F.col(f"_stored.{c}").eqNullSafe(F.col(f"_rebuilt.{c}")), F.lit(c)) for c in compared])
+    status = (F.when(F.col("_rebuilt").isNull(), "only_stored")
+              .when(F.col("_stored").isNull(), "only_rebuilt")
+              .when(differing == "", "equal").otherwise("different"))
+    return (stored.join(rebuilt, "user_id", "full_outer").withColumn("status", status)
+            .select("user_id", "status", F.when(F.col("status") == "different", differing).alias("differing_columns")))

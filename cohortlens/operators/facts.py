@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.operators.staging import STAGED_COLUMNS
 from cohortlens.operators.users import EARN, LIKE, REDEEM, SEARCH, SHARE, TRANSACTION_TYPES
 
 FACT_COLUMNS = [
@@ -50,3 +51,14 @@ def event_facts(staged: DataFrame, users: DataFrame) -> DataFrame:
             .withColumn("first_touch_months",
                         F.round(F.months_between("event_month", "first_event_month")).cast("long"))
             .select(*FACT_COLUMNS))
+
+
+def staged_columns(facts: DataFrame) -> DataFrame:
+    """The staged events that a fact table was built from."""
+    return facts.withColumn("miles_amount", F.col("raw_miles_amount")).select(*STAGED_COLUMNS)
+
+
+def first_seen(staged: DataFrame) -> DataFrame:
+    """Each user's first event date and month."""
+    return staged.groupBy("user_id").agg(F.min("event_date").alias("first_event_date"),
+                                         F.min("event_month").alias("first_event_month"))

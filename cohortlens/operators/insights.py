@@ -150,3 +150,24 @@ def new_user_activation(users: DataFrame, days: int = 7) -> DataFrame:
     out = users.groupBy(F.trunc("first_event_date", "week").alias("cohort_week")).agg(
         F.count(F.lit(1)).alias("new_users"), F.count_if(activated).alias("activated"))
     return out.withColumn("activation_rate", F.col("activated") / F.col("new_users"))
+
+
+def miles_aging(facts: DataFrame) -> DataFrame:
+    """Earned miles per month, split into those redeemed since and those outstanding.
+
+    A user's redemptions of any date use up the oldest earned miles first, so a
+    month loses what the redemptions exceed all earlier months by, at most its own
+    miles. Events are summed per user and month first; amounts that are not
+    positive numbers do not count.
+    """
+    counted = facts.where((F.col("miles_amount") > 0) & ~F.isnan("miles_amount"))
+    months = counted.groupBy("user_id", "event_month").agg(
+        F.sum(F.when(F.col("is_earning"), F.col("miles_amount"))).alias("earned"),
+        F.sum(F.when(F.col("is_redemption"), F.col("miles_amount"))).alias("spent"))
+    user = Window.partitionBy("user_id")
+    earlier = F.sum("earned").over(user.orderBy("event_month").rowsBetween(Window.unboundedPreceding, -1))
+    left_to_spend = F.coalesce(F.sum("spent").over(user), F.lit(0.0)) - F.coalesce(earlier, F.lit(0.0))
+    used = F.greatest(F.lit(0.0), F.least("earned", left_to_spend))
+    return (months.withColumn("redeemed", used).where(F.col("earned").isNotNull())
+            .groupBy("event_month").agg(F.sum("earned").alias("earned"), F.sum("redeemed").alias("redeemed"))
+            .withColumn("outstanding", F.col("earned") - F.col("redeemed")))

@@ -5,10 +5,12 @@ sessions use per-user windows, a different shape from the Spark code."""
 from cohortlens.operators.facts_sql import EVENT_FACTS_SQL, event_facts_sql
 from cohortlens.operators.growth_sql import GROWTH_PER_USER_SQL
 from cohortlens.operators.staging import STAGED_EVENTS_SQL, _duck_trim, staged_events_sql
-from cohortlens.operators.users_sql import USER_DIMENSION_SQL, USER_TIERS_SQL
+from cohortlens.operators.users_sql import USER_DIMENSION_SQL, USER_TIERS_SQL, user_dimension_sql
 
 BOTH_DELIVERIES = "(SELECT * FROM event_stream UNION ALL SELECT * FROM event_increment)"
 STAGED_BOTH_SQL = staged_events_sql(BOTH_DELIVERIES)
+ALL_DELIVERIES = """(SELECT * FROM event_stream UNION ALL SELECT * FROM event_increment
+  UNION ALL SELECT * EXCLUDE (delivery_no) FROM event_deliveries)"""
 
 _USER_DAYS = f"staged AS ({STAGED_EVENTS_SQL}), ud AS (SELECT DISTINCT user_id, event_date FROM staged)"
 _CALENDAR = ("cal AS (SELECT CAST(d AS DATE) AS event_date FROM "
@@ -142,8 +144,10 @@ SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end
   coalesce(sum(CASE WHEN event_type = 'miles_earned' THEN coalesce(miles_amount, 0) END), 0) AS miles_earned
 FROM s GROUP BY user_id, sid"""
 
-USER_HISTORY_SCD2_SQL = f"""
-WITH staged AS ({STAGED_EVENTS_SQL}),
+
+def user_history_sql(staged_sql: str = STAGED_EVENTS_SQL) -> str:
+    return f"""
+WITH staged AS ({staged_sql}),
 l AS (SELECT *, lag(gender) OVER w AS pg, lag(country) OVER w AS pc, lag(platform) OVER w AS pp,
         row_number() OVER w AS rn
       FROM staged WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
@@ -154,6 +158,9 @@ SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS va
   lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) IS NULL AS is_current
 FROM v"""
 
+
+USER_HISTORY_SCD2_SQL = user_history_sql()
+
 LATE_ARRIVAL_REPORT_SQL = f"""
 WITH r AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date,
              epoch_us(loaded_at) - epoch_us(event_time) AS late
@@ -231,3 +238,42 @@ c AS (SELECT
 p AS (SELECT ad / (aa + ad) AS p_ad, da / (pairs - aa - ad) AS p_da FROM c)
 SELECT 'active' AS state, p_da / (p_ad + p_da) AS share FROM p
 UNION ALL SELECT 'dormant', p_ad / (p_ad + p_da) FROM p"""
+
+USER_HISTORY_MERGE_SQL = user_history_sql(staged_events_sql(ALL_DELIVERIES))
+
+MILES_AGING_SQL = f"""
+WITH f AS (SELECT user_id, event_time, event_month, event_type, miles_amount FROM ({STAGED_EVENTS_SQL}) s
+           WHERE miles_amount > 0 AND NOT isnan(miles_amount)),
+spent AS (SELECT user_id, sum(miles_amount) AS spent FROM f WHERE event_type = 'miles_redeemed' GROUP BY user_id),
+e AS (SELECT user_id, event_month, miles_amount AS m, coalesce(sum(miles_amount) OVER (
+        PARTITION BY user_id ORDER BY event_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS earlier
+      FROM f WHERE event_type = 'miles_earned'),
+u AS (SELECT event_month, m, greatest(0, least(m, coalesce(spent, 0) - earlier)) AS used FROM e LEFT JOIN spent USING (user_id))
+SELECT event_month, sum(m) AS earned, sum(used) AS redeemed, sum(m) - sum(used) AS outstanding
+FROM u GROUP BY event_month"""
+
+TOUCH_ATTRIBUTION_SQL = f"""
+WITH t AS (SELECT *,
+    last_value(CASE WHEN utm_source NOT IN ('unknown', '') THEN utm_source END IGNORE NULLS) OVER w AS touch,
+    first_value(utm_source) OVER w AS acquisition_channel
+  FROM ({STAGED_EVENTS_SQL}) s WINDOW w AS (PARTITION BY user_id ORDER BY event_time))
+SELECT event_month, acquisition_channel, coalesce(touch, 'unknown') AS last_channel,
+  CAST(count(*) AS BIGINT) AS transactions, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+  coalesce(sum(miles_amount) FILTER (WHERE event_type = 'miles_earned'), 0) AS miles_earned
+FROM t WHERE event_type IN ('miles_earned', 'miles_redeemed') GROUP BY ALL"""
+
+_AUDITED = ["first_event_date", "acquisition_channel", "acquisition_platform", "gender", "country",
+            "platform", "last_event_date", "total_events", "user_tier"]
+_LOADED_BY_JUNE = "(SELECT * FROM event_stream WHERE loaded_at < TIMESTAMPTZ '2025-06-01 00:00:00+00')"
+
+AUDIT_USER_SNAPSHOT_SQL = f"""
+WITH stored AS (SELECT * FROM user_snapshot WHERE user_id IS NOT NULL QUALIFY row_number() OVER (
+    PARTITION BY user_id ORDER BY updated_at DESC, total_events, {", ".join(c + " NULLS LAST" for c in _AUDITED)}) = 1),
+rebuilt AS ({user_dimension_sql(staged_events_sql(_LOADED_BY_JUNE))}),
+sides AS (SELECT coalesce(s.user_id, r.user_id) AS user_id, s.user_id IS NULL AS no_stored, r.user_id IS NULL AS no_rebuilt,
+    concat_ws(',', {", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in _AUDITED)}) AS names
+  FROM stored s FULL JOIN rebuilt r ON s.user_id = r.user_id)
+SELECT user_id, CASE WHEN no_rebuilt THEN 'only_stored' WHEN no_stored THEN 'only_rebuilt'
+    WHEN names = '' THEN 'equal' ELSE 'different' END AS status,
+  CASE WHEN NOT no_rebuilt AND NOT no_stored AND names <> '' THEN names END AS differing_columns
+FROM sides"""

@@ -75,6 +75,20 @@ def stage_events(raw: DataFrame) -> DataFrame:
     return dedupe_events(clean_events(raw))
 
 
+def merge_events(staged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The staged log with delivered raw rows taken in.
+
+    Equals staging all raw rows together: only stored rows at an instant that is
+    delivered again compete under the survivor rule, all others pass unchanged.
+    """
+    key = ["user_id", "event_time"]
+    incoming = clean_events(delivered)
+    instants = incoming.select(*key).distinct()
+    contested = staged.join(instants, key, "left_semi").select(*STAGED_COLUMNS)
+    return (staged.join(instants, key, "left_anti").select(*STAGED_COLUMNS)
+            .unionByName(dedupe_events(incoming.unionByName(contested))))
+
+
 # DuckDB statement over the raw ``event_stream`` view that states the staged
 # event log independently of the Spark code.
 _DUCK_WS = r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

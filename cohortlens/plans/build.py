@@ -2,8 +2,10 @@
 
 Each table is written, read back and tested before the next one is built,
 so downstream tables read stored Parquet instead of recomputing upstream
-lineage, and a failing build stops everything after it. Every write replaces
-the previous version of its table, so a rerun from the start is safe.
+lineage, and a failing build stops everything after it. Every table has a lasting
+location, where a finished write replaces the previous version at once, so a
+rerun from the start is safe. The nightly update is the same run over a staged
+log that takes in what was delivered since.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 
 from cohortlens.functions.periods import WEEK_SUNDAY
 from cohortlens.operators import cohorts, engagement, facts, growth, quality, staging, users
-from cohortlens.sinks.tables import read_table, write_table
+from cohortlens.sinks.tables import current_copy, read_table, replace_table
 
 
 @dataclass(frozen=True)
@@ -39,14 +41,29 @@ LAYOUTS = {
 
 
 def store(spark: SparkSession, df: DataFrame, path: str, table: str) -> DataFrame:
-    """Write ``df`` with the table's layout and return the stored rows."""
+    """Replace the table at ``path`` by ``df`` in the table's layout; return the stored rows."""
     layout = LAYOUTS[table]
     out = df
     if table == "cohorts":
         out = df.withColumn("cohort_month", F.trunc("cohort_period", "month"))
-    write_table(out, path, list(layout.partition_by), list(layout.sort_by))
-    return read_table(spark, path, like=df)
-
+    copy = replace_table(out, path, list(layout.partition_by), list(layout.sort_by))
+    return read_table(spark, copy, like=df)
+
+
+_GROWTH_KEY = ("user_id", "activity_date", "gender", "country", "user_classification")
+
+#: The columns that tell the rows of each table apart.
+KEYS = {
+    "staged": ("event_id",),
+    "users": ("user_id",),
+    "facts": ("event_id",),
+    "growth_daily": _GROWTH_KEY,
+    "growth_weekly": _GROWTH_KEY,
+    "growth_monthly": _GROWTH_KEY,
+    "rollup": ("activity_period", "period", "transaction_category", "acquisition_channel",
+               "country", "platform", "gender"),
+    "cohorts": ("period", "cohort_period", "periods_since_cohort"),
+}
 
 # Declared data tests: (check, table, column).
 NOT_NULL = {
@@ -136,11 +153,13 @@ class BuildResult:
     counts: dict[str, int]
 
 
-def run_build(spark: SparkSession, raw: DataFrame, root: str,
-              run_tests: bool = True) -> BuildResult:
+def run_build(spark: SparkSession, raw: DataFrame, root: str, run_tests: bool = True,
+              staged_before: DataFrame | None = None) -> BuildResult:
     """Build every table under ``root`` in order, testing each after it is written.
 
-    Only per-table row counts and per-test failure counts are collected.
+    With ``staged_before``, ``raw`` is merged into that staged log instead of
+    being all there is. Only per-table row counts and per-test failure counts are
+    collected.
     """
     stored: dict[str, DataFrame] = {"raw": raw}
     tests: dict[str, DataFrame] = {}
@@ -148,7 +167,10 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str,
     if run_tests:
         tests["raw"] = with_passed(table_tests("raw", raw))
     for _query, table, builder in BUILD_STEPS:
-        df = builder(stored)
+        if table == "staged" and staged_before is not None:
+            df = staging.merge_events(staged_before, raw)
+        else:
+            df = builder(stored)
         stored[table] = store(spark, df, f"{root}/{table}", table)
         counts[table] = stored[table].count()
         if run_tests:
@@ -157,3 +179,42 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str,
                 # a few rows per table, evaluated before the next table is built
                 tests[table] = spark.createDataFrame(with_passed(t).collect(), with_passed(t).schema)
     return BuildResult(stored, tests, counts)
+
+
+def failed_tests(result: BuildResult) -> dict[str, int]:
+    """How many declared tests each table fails."""
+    return {table: tests.where(~F.col("passed")).count() for table, tests in result.tests.items()}
+
+
+def row_changes(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """One row: how many rows a table had and has, and how many came and went by key."""
+    sides = before.select(*key, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        after.select(*key, F.lit(0).alias("_old"), F.lit(1).alias("_new")))
+    per_key = sides.groupBy(*key).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+
+    def total(count):
+        return F.coalesce(F.sum(count), F.lit(0)).cast("long")
+
+    return per_key.agg(total(F.col("_old")).alias("rows_before"), total(F.col("_new")).alias("rows_after"),
+                       total(F.when(F.col("_old") == 0, F.col("_new"))).alias("rows_added"),
+                       total(F.when(F.col("_new") == 0, F.col("_old"))).alias("rows_removed"))
+
+
+def run_update(spark: SparkSession, delivered: DataFrame, root: str) -> DataFrame:
+    """Take delivered raw events into the tables stored under ``root``; report the changes.
+
+    Late rows reach any month and can move a user's first day, which restates all
+    of the user's facts, so every table is built anew from the merged staged log.
+    Taking in the same delivery again changes nothing: after a stop, run it again.
+    """
+    before = {table: current_copy(spark, f"{root}/{table}") for _, table, _ in BUILD_STEPS}
+    staged = read_table(spark, before["staged"], like=staging.stage_events(delivered))
+    result = run_build(spark, delivered, root, staged_before=staged)
+    failed = failed_tests(result)
+    report = None
+    for query, table, _ in BUILD_STEPS:
+        after = result.tables[table]
+        changes = row_changes(read_table(spark, before[table], like=after), after, KEYS[table]).select(
+            F.lit(query).alias("table_name"), "*", F.lit(failed.get(table, 0)).cast("long").alias("failed_tests"))
+        report = changes if report is None else report.unionByName(changes)
+    return spark.createDataFrame(report.collect(), report.schema)  # one row for each table

@@ -23,6 +23,18 @@ def both_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_events(spark, data_dir).unionByName(increment_events(spark, data_dir))
 
 
+def numbered_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The third and later deliveries, each row with its ``delivery_no``."""
+    session.prepare(spark)
+    return tables.read_numbered_deliveries(spark, tables.table_path(data_dir, "event_deliveries"))
+
+
+def later_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw events of every delivery after the first."""
+    return increment_events(spark, data_dir).unionByName(
+        numbered_deliveries(spark, data_dir).drop("delivery_no"))
+
+
 def user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return tables.read_user_snapshot(spark, tables.table_path(data_dir, "user_snapshot"))

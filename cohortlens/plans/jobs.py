@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from cohortlens import session
 from cohortlens.functions.periods import COHORT_GRAINS, WEEK, WEEK_SUNDAY
 from cohortlens.operators import (
-    activity, approx, cohorts, dimension_merge, engagement, facts, growth, insights, loading,
+    activity, approx, attribution, cohorts, dimension_merge, engagement, facts, growth, insights, loading,
     models, quality, reports, staging, timeline, users)
 from cohortlens.operators import facts as facts_op
 from cohortlens.plans import build, incremental, inputs
+from cohortlens.sinks.tables import read_table, replace_table
 from cohortlens.sources import export_csv
 from cohortlens.sources.tables import (
     CSV_NULL, TIMESTAMP_CSV_FORMAT, delivery_glob, read_events, stream_raw_events)
@@ -26,8 +27,13 @@ from cohortlens.streaming import jobs as streams
 
 
 def _users_and_facts(spark, data_dir):
+    """The staged log, its users and its facts. Users are written once: they are
+    joined more than once, and Spark can split a hot user's join with a stored side."""
     staged = inputs.staged(spark, data_dir)
     dim = users.user_dimension(staged)
+    path = session.new_output_dir(spark, "users")
+    dim.write.parquet(path)
+    dim = read_table(spark, path, like=dim)
     return staged, dim, facts.event_facts(staged, dim)
 
 
@@ -35,8 +41,13 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.flagged_events(inputs.staged(spark, data_dir))
 
 
-def _stored(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
-    return build.store(spark, df, session.new_output_dir(spark, table), table)
+def _stored(spark: SparkSession, data_dir: str, df: DataFrame, table: str) -> DataFrame:
+    """Replace the table at its lasting location and return its rows."""
+    return build.store(spark, df, session.table_dir(spark, data_dir, f"tables/{table}"), table)
+
+
+def _replaced(df: DataFrame, path: str) -> DataFrame:
+    return read_table(df.sparkSession, replace_table(df, path), like=df)
 
 
 # Staging ---------------------------------------------------------------
@@ -53,7 +64,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw table and write the staged event log."""
-    return _stored(spark, inputs.staged(spark, data_dir), "staged")
+    return _stored(spark, data_dir, inputs.staged(spark, data_dir), "staged")
 
 
 # Users -----------------------------------------------------------------
@@ -76,7 +87,7 @@ def user_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the unpartitioned user dimension."""
-    return _stored(spark, users.user_dimension(inputs.staged(spark, data_dir)), "users")
+    return _stored(spark, data_dir, users.user_dimension(inputs.staged(spark, data_dir)), "users")
 
 
 # Facts -----------------------------------------------------------------
@@ -84,23 +95,23 @@ def build_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write event facts, partitioned by event_date."""
     _, _, fct = _users_and_facts(spark, data_dir)
-    return _stored(spark, fct, "facts")
+    return _stored(spark, data_dir, fct, "facts")
 
 
 # Growth ----------------------------------------------------------------
 
 def build_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, growth.growth_daily(inputs.staged(spark, data_dir)), "growth_daily")
+    return _stored(spark, data_dir, growth.growth_daily(inputs.staged(spark, data_dir)), "growth_daily")
 
 
 def build_growth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly growth on Sunday-start weeks, as the stored weekly table is defined."""
     df = growth.growth_states(inputs.staged(spark, data_dir), WEEK_SUNDAY)
-    return _stored(spark, df, "growth_weekly")
+    return _stored(spark, data_dir, df, "growth_weekly")
 
 
 def build_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, growth.growth_monthly(inputs.staged(spark, data_dir)),
+    return _stored(spark, data_dir, growth.growth_monthly(inputs.staged(spark, data_dir)),
                    "growth_monthly")
 
 
@@ -117,7 +128,7 @@ def growth_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     _, dim, fct = _users_and_facts(spark, data_dir)
-    return _stored(spark, engagement.engagement_rollup(fct, dim), "rollup")
+    return _stored(spark, data_dir, engagement.engagement_rollup(fct, dim), "rollup")
 
 
 def engagement_period_miles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +147,7 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, cohorts.consecutive_retention(inputs.staged(spark, data_dir)),
+    return _stored(spark, data_dir, cohorts.consecutive_retention(inputs.staged(spark, data_dir)),
                    "cohorts")
 
 
@@ -237,7 +248,7 @@ def validate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every table, then report the failures of every declared test."""
     result = build.run_build(spark, inputs.raw_events(spark, data_dir),
-                             session.new_output_dir(spark, "nightly"))
+                             session.table_dir(spark, data_dir, "nightly"))
     tests = list(result.tests.values())
     out = tests[0]
     for t in tests[1:]:
@@ -248,23 +259,25 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight tables in order, test each, report rows and failed tests."""
     result = build.run_build(spark, inputs.raw_events(spark, data_dir),
-                             session.new_output_dir(spark, "nightly"))
-    tests = list(result.tests.values())
-    all_tests = tests[0]
-    for t in tests[1:]:
-        all_tests = all_tests.unionByName(t)
-    # one job for all tables; the result has one row per table
-    failed = {r["table_name"]: r["failed"] for r in all_tests.groupBy("table_name").agg(
-        F.count_if(~F.col("passed")).alias("failed")).collect()}
+                             session.table_dir(spark, data_dir, "nightly"))
+    failed = build.failed_tests(result)
     rows = [(query, result.counts[table], failed.get(table, 0))
             for query, table, _ in build.BUILD_STEPS]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, failed_tests bigint")
 
 
+def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables from the first delivery, then take in all later deliveries
+    and report how each table changed."""
+    root = session.table_dir(spark, data_dir, "nightly-update")
+    build.run_build(spark, inputs.raw_events(spark, data_dir), root, run_tests=False)
+    return build.run_update(spark, inputs.later_deliveries(spark, data_dir), root)
+
+
 def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each table of the nightly build."""
     result = build.run_build(spark, inputs.raw_events(spark, data_dir),
-                             session.new_output_dir(spark, "nightly"), run_tests=False)
+                             session.table_dir(spark, data_dir, "nightly"), run_tests=False)
     rows = [(query, result.counts[table]) for query, table, _ in build.BUILD_STEPS]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -305,9 +318,7 @@ def merge_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     fresh = users.user_dimension(inputs.staged(spark, data_dir))
     merged = dimension_merge.merge_user_dimension(
         inputs.user_snapshot(spark, data_dir), fresh, FIRST_DELIVERY_CUTOFF)
-    path = session.new_output_dir(spark, "users-merged")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
+    return _replaced(merged, session.table_dir(spark, data_dir, "user-snapshot"))
 
 
 def user_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,11 +326,31 @@ def user_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.raw_events(spark, data_dir)
     last_day = raw.agg(F.max(F.to_date("loaded_at"))).first()[0]
     is_new = F.to_date("loaded_at") == F.lit(last_day)
-    history = timeline.user_history(staging.stage_events(raw.where(~is_new)))
-    path = session.new_output_dir(spark, "user-history")
-    history.write.parquet(path)
-    stored = spark.read.schema(history.schema).parquet(path)
-    return incremental.merge_history(stored, staging.stage_events(raw), raw.where(is_new))
+    path = session.table_dir(spark, data_dir, "user-history")
+    stored = _replaced(timeline.user_history(staging.stage_events(raw.where(~is_new))), path)
+    return _replaced(incremental.merge_history(stored, staging.stage_events(raw), raw.where(is_new)), path)
+
+
+def user_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of the first delivery, then merge every later one in turn."""
+    path = session.table_dir(spark, data_dir, "user-history-merged")
+    arrived = inputs.raw_events(spark, data_dir)
+    history = _replaced(timeline.user_history(staging.stage_events(arrived)), path)
+    numbered = inputs.numbered_deliveries(spark, data_dir)
+    numbers = sorted(r[0] for r in numbered.select("delivery_no").distinct().collect())  # one for each delivery
+    for delivery in [inputs.increment_events(spark, data_dir),
+                     *[numbered.where(F.col("delivery_no") == n).drop("delivery_no") for n in numbers]]:
+        arrived = arrived.unionByName(delivery)
+        history = _replaced(incremental.merge_history(history, staging.stage_events(arrived), delivery), path)
+    return history
+
+
+def backfill_event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts of the event log, then take in the events of the old CSV export."""
+    exported = load_export_csv(spark, data_dir).drop("file_name", "line_no")
+    path = session.table_dir(spark, data_dir, "facts-backfilled")
+    incremental.build_facts_table(spark, inputs.raw_events(spark, data_dir), path)
+    return incremental.backfill_facts(spark, path, exported)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,6 +361,17 @@ def replay_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.replay_duplicate_report(inputs.raw_events(spark, data_dir))
 
 
+# The stored user dimension was built from what had loaded by this instant.
+SNAPSHOT_BUILT_AT = _dt.datetime(2025, 6, 1, tzinfo=_dt.timezone.utc)
+
+
+def audit_user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the stored users with users rebuilt from the events of their time."""
+    known = inputs.raw_events(spark, data_dir).where(F.col("loaded_at") < F.lit(SNAPSHOT_BUILT_AT))
+    return dimension_merge.audit_snapshot(inputs.user_snapshot(spark, data_dir),
+                                          users.user_dimension(staging.stage_events(known)))
+
+
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_merge.tier_migration(inputs.user_snapshot(spark, data_dir),
                                           user_tiers(spark, data_dir))
@@ -377,6 +419,14 @@ def miles_liability(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.miles_liability(fct)
 
 
+def miles_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.miles_aging(_flagged(spark, data_dir))
+
+
+def touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.touch_attribution(_flagged(spark, data_dir))
+
+
 def top_earners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     fct = _flagged(spark, data_dir)
     return insights.top_earners_monthly(fct)
@@ -554,8 +604,8 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts_schema(spark, data_dir):
-    _, _, fct = _users_and_facts(spark, data_dir)
-    return fct.schema
+    staged = inputs.staged(spark, data_dir)
+    return facts.event_facts(staged, facts.first_seen(staged)).schema
 
 
 def stream_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -577,4 +627,4 @@ def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", CSV_NULL)
      .option("timestampFormat", TIMESTAMP_CSV_FORMAT).csv(path))
-    return read_events(spark, path, "csv")
+    return read_events(spark, path, "csv", multiline=True)

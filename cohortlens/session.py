@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's output table, below the shared root."""
     return f"{shared_root(spark)}/cohortlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The lasting location of a table built from ``data_dir``.
+
+    Spark gives every session a folder of its own below ``spark.checkpoint.dir``;
+    tables lie beside those folders, so later sessions find and replace them.
+    """
+    source = f"{os.path.basename(data_dir.rstrip('/'))}-{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+    return f"{os.path.dirname(shared_root(spark))}/cohortlens-tables/{source}/{name}"

@@ -31,6 +31,39 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+#: The two folders that the versions of a stored table take turns in.
+COPIES = ("copy-1", "copy-2")
+
+
+def _committed_at(spark: SparkSession, folder: str) -> int:
+    """When Spark committed the write of a folder, in milliseconds; -1 if it has not."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    files = marker.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(marker).getModificationTime() if files.exists(marker) else -1
+
+
+def current_copy(spark: SparkSession, table: str) -> str | None:
+    """The folder with the latest complete version of a stored table, or None."""
+    written = [(at, folder) for folder in (f"{table}/{c}" for c in COPIES)
+               if (at := _committed_at(spark, folder)) >= 0]
+    return max(written)[1] if written else None
+
+
+def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None,
+                  sort_by: list[str] | None = None) -> str:
+    """Replace the stored table at the lasting location ``table`` and return the new copy's folder.
+
+    The rows go to the folder that is not in use and count from the moment that
+    Spark commits them: a stop before leaves the old version in force. ``df`` may
+    read the table itself, and readers of the old version can finish, until the
+    replacement after this one.
+    """
+    current = current_copy(df.sparkSession, table)
+    folder = next(f for f in (f"{table}/{c}" for c in COPIES) if f != current)
+    write_table(df, folder, partition_by, sort_by)
+    return folder
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
                          sort_by: list[str] | None = None) -> None:
     """Replace only the partitions present in ``df``; all others stay as they are."""

@@ -63,6 +63,12 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
 
 
+def read_numbered_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Raw events of several deliveries, told apart by ``delivery_no``."""
+    schema = T.StructType([T.StructField("delivery_no", T.LongType()), *RAW_EVENT_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_user_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(USER_SNAPSHOT_SCHEMA).parquet(path)
 
@@ -96,9 +102,13 @@ TIMESTAMP_CSV_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_NULL = "\\N"
 
 
-def read_events(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+def read_events(spark: SparkSession, location: str, fmt: str = "parquet",
+                multiline: bool = False) -> DataFrame:
     """Raw events from Parquet or from CSV files with a header line.
 
+    ``multiline`` accepts line breaks inside quoted CSV fields, at the price of
+    one task for each file; without it large files are split.
+
     CSV is read with the explicit raw schema in FAILFAST mode, so a value that
     does not fit its column stops the load instead of turning into NULL.
     """
@@ -106,7 +116,7 @@ def read_events(spark: SparkSession, location: str, fmt: str = "parquet") -> Dat
         return read_raw_events(spark, location)
     if fmt == "csv":
         return (spark.read.schema(RAW_EVENT_SCHEMA).option("header", True)
-                .option("mode", "FAILFAST").option("multiLine", True)
+                .option("mode", "FAILFAST").option("multiLine", multiline)
                 .option("escape", '"').option("timestampFormat", TIMESTAMP_CSV_FORMAT)
                 .option("nullValue", CSV_NULL)
                 .csv(location))

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["event_stream", "event_increment", "export_lines", "user_snapshot",
+TABLES = ["event_stream", "event_increment", "event_deliveries", "export_lines", "user_snapshot",
           "accepted_values"]
 
 
