@@ -57,7 +57,7 @@ def active_user_counts(staged: DataFrame) -> DataFrame:
     """DAU, WAU (7 days), MAU (28 days) and stickiness for each date with events."""
     days = user_days(staged)
     dau = days.groupBy("event_date").agg(F.count(F.lit(1)).alias("dau"))
-    trailing = trailing_distinct_users(days, calendar(staged), {"wau": 7, "mau": 28})
+    trailing = trailing_distinct_users(days, calendar(days), {"wau": 7, "mau": 28})
     return (dau.join(trailing, "event_date")
             .select("event_date", "dau", "wau", "mau",
                     (F.col("dau") / F.col("mau")).alias("stickiness")))
@@ -65,8 +65,8 @@ def active_user_counts(staged: DataFrame) -> DataFrame:
 
 def rolling_active_users(staged: DataFrame) -> DataFrame:
     """Distinct users active in the trailing 7 and 28 days for every calendar day."""
-    return trailing_distinct_users(user_days(staged), calendar(staged),
-                                   {"active_7d": 7, "active_28d": 28})
+    days = user_days(staged)
+    return trailing_distinct_users(days, calendar(days), {"active_7d": 7, "active_28d": 28})
 
 
 def metric_anomalies(staged: DataFrame, history: int = 28, threshold: float = 3.0) -> DataFrame:
@@ -76,7 +76,7 @@ def metric_anomalies(staged: DataFrame, history: int = 28, threshold: float = 3.
     daily = staged.groupBy("event_date").agg(
         F.countDistinct("user_id").alias("dau"),
         F.sum(earned).alias("miles_earned"))
-    series = calendar(staged).join(daily, "event_date", "left").select(
+    series = calendar(daily).join(daily, "event_date", "left").select(
         "event_date",
         F.coalesce(F.col("dau").cast("double"), F.lit(0.0)).alias("dau"),
         F.coalesce("miles_earned", F.lit(0.0)).alias("miles_earned"))

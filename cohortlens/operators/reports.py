@@ -6,7 +6,7 @@ that counts are users and the series of different reports line up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.periods import REPORT_GRAINS, explode_grains, step_by_label
@@ -37,12 +37,15 @@ def growth_summary(states: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return out.select(*cols)
 
 
+def _quick_ratio() -> Column:
+    return F.try_divide((F.col("new_users") + F.col("resurrected_users")).cast("double"),
+                        F.col("churned_users").cast("double")).alias("quick_ratio")
+
+
 def quick_ratio(summary: DataFrame) -> DataFrame:
     """(New + Resurrected) / Churned; NULL when nobody churned."""
-    ratio = F.try_divide((F.col("new_users") + F.col("resurrected_users")).cast("double"),
-                         F.col("churned_users").cast("double"))
     return summary.select("period", "activity_date", "new_users", "resurrected_users",
-                          "churned_users", ratio.alias("quick_ratio"))
+                          "churned_users", _quick_ratio())
 
 
 def miles_trend(facts: DataFrame, grains=REPORT_GRAINS) -> DataFrame:
@@ -75,17 +78,15 @@ def kpi_snapshot(staged: DataFrame, summary: DataFrame, trend: DataFrame) -> Dat
     of a few rows per period and need no broadcast of data-sized tables.
     """
     periods = latest_full_periods(staged)
-    qr = quick_ratio(summary).select("period", "activity_date", "quick_ratio")
     counts = ["new_users", "retained_users", "resurrected_users", "churned_users"]
     out = (periods.join(summary.select("period", "activity_date", *counts),
                         ["period", "activity_date"], "left")
-           .join(qr, ["period", "activity_date"], "left")
            .join(trend.select("period", "activity_date", "miles_earned", "miles_redeemed"),
                  ["period", "activity_date"], "left"))
     return out.select(
         "period", "activity_date",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in counts],
-        "quick_ratio",
+        _quick_ratio(),
         F.coalesce("miles_earned", F.lit(0.0)).alias("miles_earned"),
         F.coalesce("miles_redeemed", F.lit(0.0)).alias("miles_redeemed"))
 

@@ -26,14 +26,18 @@ from cohortlens.sources.tables import (
 from cohortlens.streaming import jobs as streams
 
 
+def _written_once(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` from files of this run, for plans that read it several times."""
+    path = session.new_output_dir(spark, name)
+    df.write.parquet(path)
+    return read_table(spark, path, like=df)
+
+
 def _users_and_facts(spark, data_dir):
     """The staged log, its users and its facts. Users are written once: they are
     joined more than once, and Spark can split a hot user's join with a stored side."""
     staged = inputs.staged(spark, data_dir)
-    dim = users.user_dimension(staged)
-    path = session.new_output_dir(spark, "users")
-    dim.write.parquet(path)
-    dim = read_table(spark, path, like=dim)
+    dim = _written_once(spark, users.user_dimension(staged), "users")
     return staged, dim, facts.event_facts(staged, dim)
 
 
@@ -171,9 +175,9 @@ def miles_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged, _, fct = _users_and_facts(spark, data_dir)
+    staged = _written_once(spark, inputs.staged(spark, data_dir), "staged")
     summary = reports.growth_summary(growth.growth_per_user(staged))
-    return reports.kpi_snapshot(staged, summary, reports.miles_trend(fct))
+    return reports.kpi_snapshot(staged, summary, reports.miles_trend(facts.flagged_events(staged)))
 
 
 def category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,13 +81,15 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPORT_LINES_SCHEMA).parquet(path)
 
 
-def stream_raw_events(spark: SparkSession, path_glob: str) -> DataFrame:
+def stream_raw_events(spark: SparkSession, path_glob: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """Raw events as an unbounded stream of delivery files.
 
     ``path_glob`` names a landing folder or a glob of delivery files; each new
-    file becomes part of a micro-batch.
+    file becomes part of a micro-batch, which ends at about ``batch_bytes``, so that
+    a backlog is worked off in several.
     """
-    return spark.readStream.schema(RAW_EVENT_SCHEMA).parquet(path_glob)
+    return (spark.readStream.schema(RAW_EVENT_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(path_glob))
 
 
 def delivery_glob(data_dir: str, *names: str) -> str:
