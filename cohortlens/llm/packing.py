@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -47,14 +48,16 @@ class WordEncoder:
         stems = {word: word.rstrip(_PUNCTUATION) for word in words}
         stems = {word: stem if stem[-1:].isalnum() else word for word, stem in stems.items()}
         new = {part for word, stem in stems.items() for part in (stem, word[len(stem):])}.difference(self.known)
-        plain = [part for part in new if part.isalpha()]
+        # The tokenizer composes letters first, and some then fall into a letter and a mark, which end apart.
+        plain = [part for part in new if part.isalpha() and unicodedata.normalize("NFC", part).isalpha()]
         for i in range(0, len(plain), _ENCODED_AT_ONCE):
             some = plain[i:i + _ENCODED_AT_ONCE]
             ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
             ends = ((np.nonzero(self.ends_word[ids])[0] + 1) * ids.itemsize).tolist()
-            packed = ids.tobytes()
-            self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *ends], ends, strict=False))))
-        for part in new.difference(plain):
+            if len(ends) == len(some):  # else a word has several ends, and all are encoded one by one below
+                packed = ids.tobytes()
+                self.known.update(zip(some, (packed[a:b] for a, b in zip([0, *ends], ends, strict=False))))
+        for part in new.difference(self.known):
             self.known[part] = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, self.dtype).tobytes()
         for word, stem in stems.items():
             self.known[word] = self.known[stem] + self.known[word[len(stem):]]

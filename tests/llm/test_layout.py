@@ -95,6 +95,17 @@ def test_word_encoder_agrees_with_the_tokenizer(tokenizer_file):
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [2], text
 
 
+def test_letters_that_fall_into_letter_and_mark_leave_other_words_right(tokenizer_file):
+    encoder, tokenizer = packing.WordEncoder(open(tokenizer_file, encoding="utf-8").read()), Tokenizer.from_file(tokenizer_file)
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "klmnopqr"]
+    for letter in "\u09df\u09dc\u0958\ufb2a":
+        text = " ".join([*words[:32], letter, f"x{letter}y", *words[32:]])
+        words = [word + "z" for word in words]
+        for again in (text, " ".join(reversed(text.split(" ")))):
+            ids = np.frombuffer(encoder.encode(again, 2), encoder.dtype).tolist()
+            assert ids == tokenizer.encode(again, add_special_tokens=False).ids + [2], again
+
+
 def test_benchmark_text_is_found_wherever_it_stands(spark, documents):
     rnd = random.Random(6)
     words = [f"w{i}" for i in range(12)]
