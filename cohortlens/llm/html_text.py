@@ -29,28 +29,45 @@ BOILERPLATE = frozenset("""ad ads advert advertisement adverts alert banner brea
 consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar navigation newsletter notice notices
 popup promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored
 subscribe subscription toolbar widget""".split())
+#: Of these, words for what readers or the law add to a page; they seldom name a layout.
+ADDED = frozenset("comment comments consent cookie cookies disqus replies reply respond".split())
+#: Elements whose id is a place to link to and says nothing about their part in the page.
+ANCHORS = frozenset("a h1 h2 h3 h4 h5 h6 p".split())
+#: Characters outside links that make a line a paragraph.
+PARAGRAPH = 80
 _NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+(?![a-z])")
 #: Standard deviation, in lines, of the smoothing.
 SMOOTHING = 1.0
 
 
 @dataclass
-class Line:
-    """A block of text with the tags that came with it and the region that holds it."""
+class Element:
+    """A block element: what holds it, its region, and the words of its names that mark boilerplate."""
 
+    parent: int
     region: int
+    kind: tuple[str, str | None, str | None]  # tag, class, id
+    named: set[str]
+
+
+@dataclass
+class Line:
+    """A block of text with the tags that came with it and the element that holds it."""
+
+    element: int
     text: list[str] = field(default_factory=list)
     tags: int = 0
     linked: int = 0
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page from parser events, without the parts marked as boilerplate."""
+    """Collects the lines of a page from parser events, without elements that never hold an article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, whether its text is skipped, its region
-        self.regions, self.article_regions = 0, set()
+        self.open: list[tuple[str, bool, int]] = []  # tag, whether its text is skipped, its block element
+        self.elements = [Element(0, 0, ("", None, None), set())]
+        self.article_regions: set[int] = set()
         self.lines = [Line(0)]
 
     def _state(self) -> tuple[bool, int]:
@@ -60,7 +77,7 @@ class PageLines(HTMLParser):
         self.lines.append(Line(self._state()[1]))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        skipped, region = self._state()
+        skipped, element = self._state()
         if tag not in INLINE:
             self._end_line()
         self.lines[-1].tags += 1
@@ -68,19 +85,24 @@ class PageLines(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        names = {n.lower() for key, value in attrs if key in ("class", "id", "role") for n in _NAME.findall(value or "")}
+        named = {n.lower() for key, value in attrs if key in ("class", "role") or key == "id" and tag not in ANCHORS
+                 for n in _NAME.findall(value or "")} & BOILERPLATE
+        if tag in ("html", "body", "main") or tag == "article" and "comment" not in named:
+            named = set()
+        region = self.elements[element].region
         inside_article = region in self.article_regions
-        skipped = skipped or tag in SKIPPED or tag == "header" and not inside_article or (
-            tag not in ("html", "body", "article", "main") or "comment" in names) and bool(names & BOILERPLATE) or any(
-            key == "hidden" for key, _ in attrs)
-        if tag in REGIONS and not (inside_article and tag != "article"):
-            self.regions += 1
-            region = self.regions
-            if tag in ("article", "main"):
-                self.article_regions.add(region)
-        self.open.append((tag, skipped, region))
+        skipped = (skipped or tag in SKIPPED or tag == "header" and not inside_article or tag in INLINE and bool(named)
+                   or tag == "article" and bool(named) or any(key == "hidden" for key, _ in attrs))
         if tag not in INLINE:
-            self.lines[-1].region = region
+            given = dict(attrs)
+            parent, element = element, len(self.elements)
+            if tag in REGIONS and not (inside_article and tag != "article"):
+                region = element
+                if tag in ("article", "main"):
+                    self.article_regions.add(region)
+            self.elements.append(Element(parent, region, (tag, given.get("class"), given.get("id")), named))
+            self.lines[-1].element = element
+        self.open.append((tag, skipped, element))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -98,7 +120,45 @@ class PageLines(HTMLParser):
                 self.lines[-1].linked += len(data)
 
 
-def content_regions(lines: list[Line], lengths: np.ndarray) -> set[int]:
+def holders(elements: list[Element], element: int) -> list[int]:
+    """The element and all that hold it, from the inside to the page."""
+    found = [element]
+    while element:
+        element = elements[element].parent
+        found.append(element)
+    return found
+
+
+def boilerplate(page: PageLines, kept: list[tuple[Line, str]]) -> list[bool]:
+    """For each element, whether it or one that holds it is no part of the article by its names.
+
+    A name alone drops no element that holds the marked article, or most of the
+    text of the article or page around it: layouts are named after their parts.
+    """
+    elements = page.elements
+    dropped = [False] * len(elements)
+    if not any(e.named for e in elements):
+        return dropped
+    size, paragraphs = [0] * len(elements), [0] * len(elements)
+    for line, text in kept:
+        plain = max(0, len(text) - line.linked)
+        size[line.element] += plain
+        paragraphs[line.element] += plain >= PARAGRAPH
+    for i in range(len(elements) - 1, 0, -1):
+        size[elements[i].parent] += size[i]
+        paragraphs[elements[i].parent] += paragraphs[i]
+    article = max(page.article_regions, key=lambda i: (size[i], -i), default=0)
+    around = set(holders(elements, article))
+    inside = [not article] * len(elements)
+    for i, element in enumerate(elements[1:], 1):
+        inside[i] = inside[element.parent] or i == article
+        most = inside[i] and 2 * size[i] > size[article] and not (
+            element.named & ADDED and paragraphs[i] < paragraphs[article])
+        dropped[i] = dropped[element.parent] or bool(element.named) and i not in around and not most
+    return dropped
+
+
+def content_regions(lines: list[Line], regions: list[int], lengths: np.ndarray) -> set[int]:
     """Regions that hold a line of high text-to-tag ratio, after smoothing over the lines around it."""
     ratio = np.array([max(0, n - line.linked) / max(1, line.tags) for n, line in zip(lengths, lines)])
     reach = np.arange(-3, 4)
@@ -112,9 +172,9 @@ def content_regions(lines: list[Line], lengths: np.ndarray) -> set[int]:
             break
         low, high = smooth[~upper].mean(), smooth[upper].mean()
     weight: Counter[int] = Counter()
-    for line, n, value in zip(lines, lengths, smooth):
+    for line, region, n, value in zip(lines, regions, lengths, smooth):
         if value >= threshold:
-            weight[line.region] += n - line.linked
+            weight[region] += n - line.linked
     most = max(weight.values(), default=0)
     return {region for region, n in weight.items() if n >= 0.2 * most}
 
@@ -130,14 +190,18 @@ def main_text(html: str) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
+    elements = page.elements
     texts = [" ".join("".join(line.text).split()) for line in page.lines]
     kept = [(line, text) for line, text in zip(page.lines, texts) if text]
-    marked = [(line, text) for line, text in kept if line.region in page.article_regions]
+    dropped = boilerplate(page, kept)
+    kept = [(line, text) for line, text in kept if not dropped[line.element]]
+    marked = [(line, text) for line, text in kept if elements[line.element].region in page.article_regions]
     kept = marked or kept
     if not kept:
         return ""
-    regions = content_regions([line for line, _ in kept], np.array([len(text) for _, text in kept]))
-    return " ".join(text for line, text in kept if line.region in regions)
+    owners = [elements[line.element].region for line, _ in kept]
+    regions = content_regions([line for line, _ in kept], owners, np.array([len(text) for _, text in kept]))
+    return " ".join(text for (_, text), region in zip(kept, owners) if region in regions)
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -89,6 +89,22 @@ def test_article_text(page):
     assert html_text.main_text(page) == STORY
 
 
+@pytest.mark.parametrize("page", [
+    f"<body><div class='content-sidebar-wrap'><article>{ARTICLE}</article><div class=sidebar>{'Read this too. ' * 9}</div></div>",
+    f"<body class=comment-page><div class='layout no-sidebar'><div id=story>{ARTICLE}</div></div><div class=ad>Buy it</div>",
+    f"<body><main><div class='has-comments'>{ARTICLE}</div><div class=share>Share it</div></main>",
+    f"<body><article>{ARTICLE.replace('<h1>', '<h1 id=related-work>')}</article><div class=related><article>Other story</article></div>",
+])
+def test_names_of_layouts_and_headings_drop_no_article(page):
+    assert html_text.main_text(page) == STORY
+
+
+def test_long_comments_are_no_article():
+    story, comments = "The story goes on and on. " * 9, "<p>" + "I liked it a lot, truly. " * 90
+    page = f"<body><div id=story><p>{story}</p></div><div class=comments>{comments}</div>"
+    assert html_text.main_text(page) == story.strip()
+
+
 def test_pages_that_are_no_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain &lt;text&gt;"), (4, "<p"), (5, "<article></article>"), (6, "<p>a</b></p></div><p>b")]
     got = html_text.with_main_text(spark.createDataFrame(rows, "page_id long, html string"))
