@@ -179,13 +179,43 @@ def content_regions(lines: list[Line], regions: list[int], lengths: np.ndarray)
     return {region for region, n in weight.items() if n >= 0.2 * most}
 
 
+def common_holder(elements: list[Element], regions: set[int]) -> int:
+    """The innermost element that holds all regions and the pieces of text that they are cut from.
+
+    A section is always a piece of what holds it; another element is one if an
+    element beside it has the same tag and class, and neither has an id.
+    """
+    paths = [holders(elements, region) for region in regions]
+    shared = set(paths[0]).intersection(*paths[1:])
+    holder = max(shared)  # elements are numbered from the outside to the inside
+    kinds = Counter((e.parent, e.kind) for e in elements[1:])
+    while holder:
+        element = elements[holder]
+        tag, _, name = element.kind
+        if tag != "section" and (tag in ("html", "body") or name is not None or kinds[element.parent, element.kind] < 2):
+            break
+        holder = element.parent
+    return holder
+
+
+def menus(elements: list[Element], kept: list[tuple[Line, str]]) -> set[int]:
+    """Regions with three lines or more that are all links."""
+    lines, linked = Counter(), Counter()
+    for line, text in kept:
+        region = elements[line.element].region
+        lines[region] += 1
+        linked[region] += line.linked >= len(text)
+    return {region for region, n in lines.items() if n >= 3 and linked[region] == n}
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, white space inside each made one space, joined by one space.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    comments are left out by element or by name. Of what remains, the regions
-    where text is dense are kept whole, short paragraphs included. If the page
-    marks its article, only regions inside it count.
+    comments are left out by element or by name. If the page marks its article,
+    only regions inside it count, and those where text is dense are kept whole.
+    Otherwise all that remains in the element around the dense regions is kept,
+    short paragraphs included, except for lists of links.
     """
     page = PageLines()
     page.feed(html)
@@ -201,6 +231,12 @@ def main_text(html: str) -> str:
         return ""
     owners = [elements[line.element].region for line, _ in kept]
     regions = content_regions([line for line, _ in kept], owners, np.array([len(text) for _, text in kept]))
+    if not marked and regions:
+        holder, links = common_holder(elements, regions), menus(elements, kept)
+        within = [holder == 0] * len(elements)
+        for i, element in enumerate(elements[1:], 1):
+            within[i] = within[element.parent] or i == holder
+        regions |= {r for line, r in zip((line for line, _ in kept), owners) if within[line.element] and r not in links}
     return " ".join(text for (_, text), region in zip(kept, owners) if region in regions)
 
 

@@ -105,6 +105,15 @@ def test_long_comments_are_no_article():
     assert html_text.main_text(page) == story.strip()
 
 
+@pytest.mark.parametrize("piece", ["<div>{}</div>", "<div class=text><p>{}</p></div>", "<section id=s{n}><p>{}</p></section>"])
+@pytest.mark.parametrize("sizes", [[20, 1, 30, 2, 25], [1, 60, 1, 2]])
+def test_short_pieces_of_an_unmarked_article_are_kept(piece, sizes):
+    texts = [" ".join([f"Words of piece {n}."] * size) for n, size in enumerate(sizes)]
+    menu = "<div id=top><ul><li><a href=1>One</a><li><a href=2>Two</a><li><a href=3>Three</a></ul></div>"
+    page = f"<body>{menu}<div id=story>{''.join(piece.format(t, n=n) for n, t in enumerate(texts))}</div><div id=end>Our address</div>"
+    assert html_text.main_text(page) == " ".join(texts)
+
+
 def test_pages_that_are_no_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain &lt;text&gt;"), (4, "<p"), (5, "<article></article>"), (6, "<p>a</b></p></div><p>b")]
     got = html_text.with_main_text(spark.createDataFrame(rows, "page_id long, html string"))
