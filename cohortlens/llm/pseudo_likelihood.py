@@ -7,74 +7,93 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import annotate, block_row, block_value, column, merged_blocks, stored
+from cohortlens.llm.sharding import running_totals
+from cohortlens.llm.tables import block_row, block_value, column, free_name, merged_blocks, other_columns, stored
 
-#: Words are counted in so many counters, by hash.
-COUNTERS = 1 << 18
 #: Words on each side that the network sees.
 REACH = 2
-#: Frequent words have an input, and an output, of their own; the rest share what is left.
+#: Frequent words have an input of their own; the rest share what is left.
 _INPUTS, _OWN_INPUTS = 1280, 1024
-_OUTPUTS, _OWN_OUTPUTS = 128, 96
 _HIDDEN = 16
+#: The upper branchings of each class have weights of their own; the others, by hash, share as many as follow.
+_OWN_DEPTH, _SHARED_BRANCHINGS = 8, 1 << 14
 _AT_ONCE = 8192
+#: Bytes of text whose distinct words are looked up together; larger chunks repeat fewer words.
+_CHUNK_BYTES = 16 << 20
 #: Part of the words that each training pass masks.
 MASKED = 0.15
 ROUNDS = 2
-
-
-def word_numbers(text: bytes | None) -> np.ndarray:
-    """The counter of each word, A-Z in lower case, split at ASCII white space."""
-    words = (text or b"").lower().split()
-    return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(COUNTERS)).astype(np.int64)
+_CHUNK = "chunk bigint, numbers binary, sizes binary, ids binary, words array<binary>, counts array<bigint>"
 
 
 @dataclass
 class Vocabulary:
-    """For each counter: its network input, its output class, and its log share of that class."""
+    """Words ranked by class, the most frequent first: the first rank of each class, its words and their occurrences.
 
-    inputs: np.ndarray
-    classes: np.ndarray
-    log_share: np.ndarray
-
-    @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        by_count = np.argsort(-counts, kind="stable")
-        rank = np.empty(COUNTERS, np.int64)
-        rank[by_count] = np.arange(COUNTERS)
-        inputs = np.where(rank < _OWN_INPUTS, rank, _OWN_INPUTS + rank % (_INPUTS - _OWN_INPUTS - 1))
-        classes = np.where(rank < _OWN_OUTPUTS, rank, _OWN_OUTPUTS + rank % (_OUTPUTS - _OWN_OUTPUTS))
-        smoothed = counts + 0.5  # a word that was never counted keeps some probability
-        return cls(inputs, classes, np.log(smoothed / np.bincount(classes, smoothed, _OUTPUTS)[classes]))
+    Words of a class are equally frequent within a factor of two. A binary tree
+    over their ranks leads to each single word.
+    """
 
-    def windows(self, numbers: np.ndarray) -> np.ndarray:
-        """The inputs around each word; the last input stands for the text's ends."""
-        edge = np.full(REACH, _INPUTS - 1)
-        padded = np.concatenate([edge, self.inputs[numbers], edge])
-        return np.stack([padded[i:i + len(numbers)] for i in range(2 * REACH + 1) if i != REACH], 1)
+    starts: np.ndarray
+    sizes: np.ndarray
+    counts: np.ndarray
+
+    def windows(self, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The inputs around each word of texts with so many words; the last input stands for a text's ends."""
+        at = np.arange(len(ranks)) + REACH * (np.repeat(np.arange(len(sizes)), sizes) + 1)
+        padded = np.full(len(ranks) + REACH * (len(sizes) + 1), _INPUTS - 1, np.int16)
+        padded[at] = np.where(ranks < _OWN_INPUTS, ranks, _OWN_INPUTS + ranks % (_INPUTS - _OWN_INPUTS - 1))
+        return np.stack([padded[at + i] for i in range(-REACH, REACH + 1) if i], 1)
+
+    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The class of each word, and the branchings on the way to it: whose they are, their weights, and 1 or -1 for the side."""
+        classes = np.searchsorted(self.starts, ranks, "right") - 1
+        place, size = ranks - self.starts[classes], self.sizes[classes]
+        depths = np.ceil(np.log2(self.sizes)).astype(np.int64)[classes]
+        owners, branchings, sides = [], [], []
+        for depth in range(depths.max(initial=0)):
+            below = depths - depth - 1
+            own = np.nonzero(below >= 0)[0]
+            node = place[own] >> (below[own] + 1)
+            own_way = ((2 * node + 1) << below[own]) < size[own]  # else no word lies on the other side
+            own, node = own[own_way], node[own_way] + (1 << depth)
+            if depth < _OWN_DEPTH:
+                branching = (classes[own] << _OWN_DEPTH) + node
+            else:
+                mixed = (2 * self.starts[classes[own]] + node).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                branching = (len(self.starts) << _OWN_DEPTH) + (mixed >> np.uint64(32)).astype(np.int64) % _SHARED_BRANCHINGS
+            owners.append(own)
+            branchings.append(branching)
+            sides.append(2 * (place[own] >> below[own] & 1) - 1)
+        joined = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (owners, branchings, sides))
+        return classes, *joined
 
 
 class WindowNetwork:
-    """Predicts a word's class from the words around it, by one hidden layer."""
+    """Predicts a word from the words around it: its class, then each branching of the class's tree."""
 
-    SHAPES = ((2 * REACH * _INPUTS, _HIDDEN), (_HIDDEN,), (_HIDDEN, _OUTPUTS), (_OUTPUTS,))
-
-    def __init__(self, weights: np.ndarray | None = None):
-        sizes = [int(np.prod(s)) for s in self.SHAPES]
+    def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
+        self.vocabulary = vocabulary
+        classes = len(vocabulary.starts)
+        branchings = (classes << _OWN_DEPTH) + _SHARED_BRANCHINGS
+        self.shapes = ((2 * REACH * _INPUTS, _HIDDEN), (_HIDDEN,), (_HIDDEN, classes), (classes,), (branchings, _HIDDEN), (branchings,))
         if weights is None:
-            weights = np.random.default_rng(0).normal(0, 0.1, sum(sizes))
+            weights = np.zeros(sum(int(np.prod(s)) for s in self.shapes))
+            embedding, _, output, prior, _, _ = self._split(weights)
+            random = np.random.default_rng(0)
+            embedding[:], output[:] = random.normal(0, 0.1, embedding.shape), random.normal(0, 0.1, output.shape)
+            prior[:] = np.log(vocabulary.counts / max(1, vocabulary.counts.sum()))
         self.weights = weights.astype(np.float32)
         self.squares = np.full(len(self.weights), 1e-6, np.float32)
-        self.embedding, self.bias, self.output, self.prior = self._split(self.weights)
+        self.embedding, self.bias, self.output, self.prior, self.branches, self.leaning = self._split(self.weights)
 
     def _split(self, flat: np.ndarray) -> list[np.ndarray]:
-        ends = np.cumsum([int(np.prod(s)) for s in self.SHAPES])[:-1]
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self.SHAPES)]
+        ends = np.cumsum([int(np.prod(s)) for s in self.shapes])[:-1]
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self.shapes)]
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = windows + np.arange(2 * REACH) * _INPUTS
@@ -83,90 +102,146 @@ class WindowNetwork:
         scores -= scores.max(1, keepdims=True)
         return rows, hidden, scores
 
-    def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        _, _, scores = self._forward(windows)
-        return scores[np.arange(len(classes)), classes] - np.log(np.exp(scores).sum(1))
+    def _toward(self, hidden: np.ndarray, owners: np.ndarray, branchings: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """How strongly each branching leans to the side of its word."""
+        return sides * (np.einsum("ij,ij->i", hidden[owners], self.branches[branchings]) + self.leaning[branchings])
+
+    def log_probabilities(self, windows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        _, hidden, scores = self._forward(windows)
+        classes, owners, branchings, sides = self.vocabulary.paths(ranks)
+        ways = -np.logaddexp(0, -self._toward(hidden, owners, branchings, sides))
+        return (scores[np.arange(len(ranks)), classes] - np.log(np.exp(scores).sum(1))
+                + np.bincount(owners, ways, len(ranks)))
 
-    def learn(self, windows: np.ndarray, classes: np.ndarray, rate: float) -> None:
+    def learn(self, windows: np.ndarray, ranks: np.ndarray, rate: float) -> None:
         """One step of AdaGrad on the masked words given by their windows."""
         rows, hidden, scores = self._forward(windows)
+        classes, owners, branchings, sides = self.vocabulary.paths(ranks)
         error = np.exp(scores)
         error /= error.sum(1, keepdims=True)
-        error[np.arange(len(classes)), classes] -= 1
-        error /= len(classes)
-        back = (error @ self.output.T) * (1 - hidden * hidden)
+        error[np.arange(len(ranks)), classes] -= 1
+        error /= len(ranks)
+        toward = self._toward(hidden, owners, branchings, sides)
+        missed = (-sides / (1 + np.exp(np.clip(toward, -30, 30))) / len(ranks)).astype(np.float32)
         gradient = np.zeros_like(self.weights)
-        embedding, bias, output, prior = self._split(gradient)
-        np.add.at(embedding, rows.ravel(), np.repeat(back, rows.shape[1], 0))
+        embedding, bias, output, prior, branches, leaning = self._split(gradient)
+        back = error @ self.output.T
+        add_rows(back, owners, missed[:, None] * self.branches[branchings])
+        back *= 1 - hidden * hidden
+        add_rows(embedding, rows.ravel(), np.repeat(back, rows.shape[1], 0))
         bias += back.sum(0)
         output += hidden.T @ error
         prior += error.sum(0)
+        add_rows(branches, branchings, missed[:, None] * hidden[owners])
+        np.add.at(leaning, branchings, missed)
         self.squares += gradient * gradient
         self.weights -= rate * gradient / np.sqrt(self.squares)
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often the words of each counter stand in all documents."""
-    def count(batches):
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                counts += np.bincount(word_numbers(text.as_py()), minlength=COUNTERS)
-        used = np.nonzero(counts)[0]
-        yield pa.RecordBatch.from_pydict({"counter": pa.array(used), "n": pa.array(counts[used])})
+def add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Adds each row of ``values`` to its row of ``total``; numpy does this fastest on flat arrays."""
+    width = total.shape[1]
+    np.add.at(total.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.astype(total.dtype).ravel())
 
-    parts = docs.select(column(text_col).cast("binary")).mapInArrow(count, "counter bigint, n bigint")
-    summed = stored(parts.groupBy("counter").agg(F.sum("n").alias("n")), "word-counts")
-    counts = np.zeros(COUNTERS)
-    for row in summed.toLocalIterator():  # COUNTERS rows at most
-        counts[row.counter] = row.n
-    return counts
 
+def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk of (number, text): its distinct words, and its texts as numbers of these words.
 
-def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, text_col: str = "text") -> WindowNetwork:
+    Words are split at ASCII white space, with A-Z in lower case.
+    """
+    known: dict[bytes, int] = {}
+    numbers: list[int] = []
+    texts: list[np.ndarray] = []
+
+    def chunk() -> pa.RecordBatch:
+        ids = np.concatenate(texts)
+        row = [numbers[0], np.array(numbers, np.int64).tobytes(), np.array([len(t) for t in texts], np.int64).tobytes(),
+               ids.tobytes(), list(known), np.bincount(ids, minlength=len(known))]
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+        for part in (known, numbers, texts):
+            part.clear()
+        return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, types)],
+                                          names=["chunk", "numbers", "sizes", "ids", "words", "counts"])
+
+    size = 0
+    for batch in batches:
+        for number, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            data = text.as_py() or b""
+            numbers.append(number)
+            texts.append(np.array([known.setdefault(w, len(known)) for w in data.lower().split()], np.int32))
+            size += len(data)
+            if size >= _CHUNK_BYTES:
+                yield chunk()
+                size = 0
+    if numbers:
+        yield chunk()
+
+
+def ranked_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
+    """The texts of (number, text) in chunks with the rank of every word, and the vocabulary.
+
+    Every distinct word is counted exactly. The words stay in tables, whatever
+    their number; only the sizes of the classes, 63 at most, go through the driver.
+    """
+    chunks = stored(texts.mapInArrow(split_words, _CHUNK), "word-chunks")
+    words = (chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("id", "w"))
+             .select("chunk", "id", F.col("w.words").alias("word"), F.col("w.counts").alias("n")))
+    counted = words.groupBy("word").agg(F.sum("n").alias("n")).withColumn("rarity", -F.length(F.bin("n")))
+    ranked = stored(running_totals(counted, ["rarity", "word"], "n", "word-ranges"), "word-ranks")
+    classes = ranked.groupBy("rarity").agg(F.min("position"), F.count("*"), F.sum("n")).orderBy("rarity").collect()
+    table = np.array([r[1:] for r in classes], np.int64).reshape(-1, 3)
+    found = (words.join(ranked.select("word", "position"), "word")
+             .groupBy("chunk").agg(F.collect_list(F.struct("id", "position")).alias("ranks")))
+    coded = chunks.select("chunk", "numbers", "sizes", "ids").join(found, "chunk", "left")
+    return stored(coded.select("chunk", "numbers", "sizes", "ids", "ranks.id", "ranks.position")
+                  .toDF("chunk", "numbers", "sizes", "ids", "word_ids", "word_ranks"), "ranked-words"), Vocabulary(*table.T)
+
+
+def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(numbers of the texts, their sizes in words, ranks of all their words) of each chunk."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            numbers, sizes = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in (1, 2))
+            ids = np.frombuffer(batch.column(3)[i].as_py(), np.int32)
+            ranks = np.zeros(0, np.int64)
+            if len(ids):
+                word_ids, word_ranks = (batch.column(c)[i].values.to_numpy() for c in (4, 5))
+                ranks = np.empty(len(word_ids), np.int64)
+                ranks[word_ids] = word_ranks
+            yield numbers, sizes, ranks[ids]
+
+
+def train(chunks: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> WindowNetwork:
     """The network trained on every document.
 
     In each round every partition starts from the same weights, masks part of
     its words at random and learns to predict them; the new weights are averaged
     by the number of words masked.
     """
-    context = docs.sparkSession.sparkContext
-    network = WindowNetwork()
+    context = chunks.sparkSession.sparkContext
+    network = WindowNetwork(vocabulary)
     for turn in range(rounds):
         shared = context.broadcast((vocabulary, network.weights))
 
         def learn(batches, shared=shared, rate=0.1 / (1 + turn)):
             words, weights = shared.value
-            local, seen = WindowNetwork(weights.copy()), 0
+            local, seen = WindowNetwork(words, weights.copy()), 0
             random = np.random.default_rng(TaskContext.get().partitionId())
-            waiting: list[tuple[np.ndarray, np.ndarray]] = []
-
-            def step() -> int:
-                windows, classes = (np.concatenate(x) for x in zip(*waiting))
-                waiting.clear()
-                for i in range(0, len(classes), _AT_ONCE // 8):
-                    local.learn(windows[i:i + _AT_ONCE // 8], classes[i:i + _AT_ONCE // 8], rate)
-                return len(classes)
-
-            for batch in batches:
-                for text in batch.column(0):
-                    numbers = word_numbers(text.as_py())
-                    masked = np.nonzero(random.random(len(numbers)) < MASKED)[0]
-                    if len(masked):
-                        waiting.append((words.windows(numbers)[masked], words.classes[numbers[masked]]))
-                    if sum(len(c) for _, c in waiting) >= _AT_ONCE:
-                        seen += step()
-            if waiting:
-                seen += step()
+            for _, sizes, ranks in read_chunks(batches):
+                masked = np.nonzero(random.random(len(ranks)) < MASKED)[0]
+                windows = words.windows(ranks, sizes)
+                for i in range(0, len(masked), _AT_ONCE // 8):
+                    some = masked[i:i + _AT_ONCE // 8]
+                    local.learn(windows[some], ranks[some], rate)
+                seen += len(masked)
             if seen:
                 yield block_row(0, np.append(local.weights.astype(np.float64) * seen, seen))
 
-        parts = docs.select(column(text_col).cast("binary")).mapInArrow(learn, "block int, data binary")
-        total = merged_blocks(parts, np.add, "network-weights", np.float64).first()
+        total = merged_blocks(chunks.mapInArrow(learn, "block int, data binary"), np.add, "network-weights", np.float64).first()
         if total is None:
             break
         summed = block_value(total.data, np.float64)
-        network = WindowNetwork(summed[:-1] / summed[-1])
+        network = WindowNetwork(vocabulary, summed[:-1] / summed[-1])
     return network
 
 
@@ -174,30 +249,29 @@ def with_pseudo_likelihood(docs: DataFrame, text_col: str = "text") -> DataFrame
     """``docs`` with n_words, log_likelihood and mean_log_likelihood of each whole text.
 
     The log-likelihood is the sum, over all words, of the log-probability of the
-    word given those around it: its class by a network trained on ``docs``, times
-    its share of the class in all of ``docs``. Words that fall in one counter
-    share its probability. Null and empty texts have no words and get 0 for all
-    three. Columns of ``docs`` with these names are replaced.
+    word given those around it, by a network trained on ``docs``. The
+    probabilities of all distinct words of ``docs`` sum to one at every place.
+    Null and empty texts have no words and get 0 for all three. Columns of
+    ``docs`` with these names are replaced.
     """
-    vocabulary = Vocabulary.of(count_words(docs, text_col))
-    network = train(docs, vocabulary, text_col=text_col)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.weights))
-
-    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, weights = shared.value
-        own = WindowNetwork(weights)
-        for batch in texts:
-            documents = [word_numbers(t) for t in batch.to_pylist()]
-            sizes = np.array([len(d) for d in documents], np.int64)
-            windows = np.concatenate([words.windows(d) for d in documents]) if len(documents) else np.zeros((0, 2 * REACH))
-            numbers = np.concatenate(documents) if len(documents) else np.zeros(0, np.int64)
-            logs = words.log_share[numbers]
-            for i in range(0, len(numbers), _AT_ONCE):
-                part = slice(i, i + _AT_ONCE)
-                logs[part] += own.log_probabilities(windows[part], words.classes[numbers[part]])
-            total = np.diff(np.concatenate([[0.0], np.cumsum(logs)])[np.concatenate([[0], np.cumsum(sizes)])])
-            total = np.where(sizes > 0, total, 0.0)
-            yield pa.StructArray.from_arrays([pa.array(sizes), pa.array(total), pa.array(total / np.maximum(sizes, 1))],
-                                             names=["n_words", "log_likelihood", "mean_log_likelihood"])
-
-    return annotate(docs, text_col, "n_words bigint, log_likelihood double, mean_log_likelihood double", score)
+    added = ["n_words", "log_likelihood", "mean_log_likelihood"]
+    kept, number = other_columns(docs, added), free_name(docs, "number")
+    text = free_name(docs, "scored_text")
+    numbered = docs.select(*(column(c) for c in kept if c != text_col), column(text_col).alias(text),
+                           F.monotonically_increasing_id().alias(number))
+    rows = stored(numbered, "numbered-documents")
+    chunks, vocabulary = ranked_words(rows.select(number, column(text).cast("binary")))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train(chunks, vocabulary).weights))
+
+    def score(batches):
+        network = WindowNetwork(*shared.value)
+        for numbers, sizes, ranks in read_chunks(batches):
+            windows, logs = network.vocabulary.windows(ranks, sizes), np.zeros(len(ranks))
+            for i in range(0, len(ranks), _AT_ONCE):
+                logs[i:i + _AT_ONCE] = network.log_probabilities(windows[i:i + _AT_ONCE], ranks[i:i + _AT_ONCE])
+            total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (numbers, sizes, total, total / np.maximum(sizes, 1))],
+                                             names=[number, *added])
+
+    scores = chunks.mapInArrow(score, f"{number} bigint, n_words bigint, log_likelihood double, mean_log_likelihood double")
+    return rows.join(scores, number).select(*(column(text if c == text_col else c).alias(c) for c in kept), *added)

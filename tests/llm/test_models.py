@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from cohortlens.llm import html_text, language, pseudo_likelihood, toxicity
@@ -74,6 +75,27 @@ def test_word_order_raises_the_likelihood(spark, documents):
     assert pseudo_likelihood.with_pseudo_likelihood(documents((1, "x")).limit(0)).count() == 0
 
 
+def test_rare_words_are_told_from_their_surroundings(spark, documents):
+    rnd = random.Random(3)
+    names = {side: [f"{side}{i}" for i in range(400)] for side in ("north", "south")}
+    def text(side, of):
+        return " ".join(f"{side} {rnd.choice(names[of])} {side}" for _ in range(100))
+    usual = [(i, text(side, side)) for i in range(400) for side in [rnd.choice(["north", "south"])]]
+    odd = [(1000 + i, text("north", "south")) for i in range(5)]
+    got = pseudo_likelihood.with_pseudo_likelihood(documents(*usual, *odd)).collect()
+    means = {r.doc_id: r.mean_log_likelihood for r in got}
+    assert max(means[1000 + i] for i in range(5)) < min(means[i] for i in range(400)) - 0.1
+
+
+def test_probabilities_of_all_words_sum_to_one(spark, documents):
+    rows = documents(*((i, " ".join(f"w{k}" for k in range(0, 700, i + 1))) for i in range(9))).selectExpr("doc_id", "cast(text as binary)")
+    chunks, vocabulary = pseudo_likelihood.ranked_words(rows)
+    assert vocabulary.sizes.sum() == 700
+    network = pseudo_likelihood.train(chunks, vocabulary)
+    windows = np.tile([[3, 1, 4, 1]], (700, 1))
+    assert math.isclose(np.exp(network.log_probabilities(windows, np.arange(700))).sum(), 1, rel_tol=1e-4)
+
+
 ARTICLE = "<h1>A &amp; B</h1><p>First  <b>bold</b>\nline of the story, long enough.<p>Short.<p>Last<br>words of it, with more text."
 STORY = "A & B First bold line of the story, long enough. Short. Last words of it, with more text."
 
