@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +23,7 @@ _OWN_DEPTH, _SHARED_BRANCHINGS = 8, 1 << 14
 _AT_ONCE = 8192
 #: Bytes of text whose distinct words are looked up together; larger chunks repeat fewer words.
 _CHUNK_BYTES = 16 << 20
-#: Part of the words that each training pass masks.
-MASKED = 0.15
+#: Training passes; each masks its own part of the words, and together they mask every word once.
 ROUNDS = 2
 _CHUNK = "chunk bigint, numbers binary, sizes binary, ids binary, words array<binary>, counts array<bigint>"
 
@@ -211,11 +209,16 @@ def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
             yield numbers, sizes, ranks[ids]
 
 
+def masked_words(chunk: int, n: int, turn: int, rounds: int) -> np.ndarray:
+    """Which of a chunk's ``n`` words a round masks: a random part that no other round masks."""
+    return np.nonzero(np.random.default_rng(chunk).integers(rounds, size=n) == turn)[0]
+
+
 def train(chunks: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> WindowNetwork:
     """The network trained on every document.
 
-    In each round every partition starts from the same weights, masks part of
-    its words at random and learns to predict them; the new weights are averaged
+    In each round every partition starts from the same weights, masks its
+    part of the words and learns to predict them; the new weights are averaged
     by the number of words masked.
     """
     context = chunks.sparkSession.sparkContext
@@ -223,12 +226,11 @@ def train(chunks: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Wi
     for turn in range(rounds):
         shared = context.broadcast((vocabulary, network.weights))
 
-        def learn(batches, shared=shared, rate=0.1 / (1 + turn)):
+        def learn(batches, shared=shared, turn=turn, rate=0.1 / (1 + turn)):
             words, weights = shared.value
             local, seen = WindowNetwork(words, weights.copy()), 0
-            random = np.random.default_rng(TaskContext.get().partitionId())
-            for _, sizes, ranks in read_chunks(batches):
-                masked = np.nonzero(random.random(len(ranks)) < MASKED)[0]
+            for numbers, sizes, ranks in read_chunks(batches):
+                masked = masked_words(int(numbers[0]), len(ranks), turn, rounds)
                 windows = words.windows(ranks, sizes)
                 for i in range(0, len(masked), _AT_ONCE // 8):
                     some = masked[i:i + _AT_ONCE // 8]

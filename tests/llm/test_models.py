@@ -96,6 +96,11 @@ def test_probabilities_of_all_words_sum_to_one(spark, documents):
     assert math.isclose(np.exp(network.log_probabilities(windows, np.arange(700))).sum(), 1, rel_tol=1e-4)
 
 
+def test_every_word_is_masked_in_one_round():
+    rounds = [pseudo_likelihood.masked_words(7, 1000, turn, 3) for turn in range(3)]
+    assert sorted(np.concatenate(rounds)) == list(range(1000)) and min(map(len, rounds)) > 250
+
+
 ARTICLE = "<h1>A &amp; B</h1><p>First  <b>bold</b>\nline of the story, long enough.<p>Short.<p>Last<br>words of it, with more text."
 STORY = "A & B First bold line of the story, long enough. Short. Last words of it, with more text."
 
