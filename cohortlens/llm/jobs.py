@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortlens import session
 from cohortlens.llm import (
-    decontamination, exact_dedup, html_text, language, line_dedup, packing, pseudo_likelihood, sharding, simhash, tables,
-    toxicity)
+    decontamination, exact_dedup, html_text, language, line_dedup, packing, pseudo_likelihood, quality_rules,
+    sharding, simhash, tables, toxicity)
 
 END_OF_TEXT = 2
 SEQUENCE_TOKENS = 4096
@@ -112,3 +112,11 @@ def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
     return pseudo_likelihood.with_pseudo_likelihood(docs).select(
         "doc_id", "n_words", "log_likelihood", "mean_log_likelihood")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to keep, by the votes of all quality rules together."""
+    docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
+    measured = tables.stored(quality_rules.with_measures(docs).drop("text"), "text-measures")
+    return quality_rules.with_verdict(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
