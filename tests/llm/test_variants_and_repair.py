@@ -126,7 +126,7 @@ def test_votes_tell_good_from_bad_without_labels(spark, documents):
     rows = quality_rules.with_measures(documents(*good, *noisy, *marked, *ODD, clashes=True))
     got = quality_rules.with_verdict(rows.withColumn("votes", rows["kept"])).collect()
     assert {r.doc_id for r in got if r.kept} == {i for i, _ in good}
-    assert len(got) == 76 + len(ODD) and {r.doc_id for r in got if r.base_failed} == {i for i, _ in ODD}
+    assert len(got) == 76 + len(ODD) and {r.doc_id for r in got if r.base_failed} == {row[0] for row in ODD}
     assert quality_rules.with_verdict(quality_rules.with_measures(documents())).count() == 0
 
 
