@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,22 +37,27 @@ def flagged_events(staged: DataFrame) -> DataFrame:
         (et == SEARCH).alias("is_discovery"))
 
 
-def event_facts(staged: DataFrame, users: DataFrame) -> DataFrame:
-    """Flagged events joined to the user's first-seen dates.
+def event_facts(staged: DataFrame, users: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Flagged events joined to the user's first-seen dates and the columns of the user named by ``also``.
 
     The user side grows with the data, so the join strategy is left to AQE:
     a broadcast while the projected user table is small, a sort-merge join
-    (with skew splitting for a hot user) beyond that. Only the two first-seen
-    dates are taken from the user; gender, country and platform stay
-    event-level.
+    (with skew splitting for a hot user) beyond that. Gender, country and platform
+    stay event-level.
     """
-    firsts = users.select("user_id", "first_event_date", "first_event_month")
+    firsts = users.select("user_id", "first_event_date", "first_event_month", *also)
     return (flagged_events(staged).join(firsts, "user_id", "inner")
             .withColumn("first_touch_days",
                         F.datediff("event_date", "first_event_date").cast("long"))
             .withColumn("first_touch_months",
                         F.round(F.months_between("event_month", "first_event_month")).cast("long"))
-            .select(*FACT_COLUMNS))
+            .select(*FACT_COLUMNS, *also))
+
+
+def with_user_columns(facts: DataFrame, users: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``facts`` with the named columns of the user, joined only if they don't carry them yet."""
+    missing = [c for c in names if c not in facts.columns]
+    return facts.join(users.select("user_id", *missing), "user_id", "left") if missing else facts
 
 
 def staged_columns(facts: DataFrame) -> DataFrame:

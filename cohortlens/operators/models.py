@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import session
 from cohortlens.functions.periods import MONTH
+from cohortlens.operators.facts import with_user_columns
 from cohortlens.operators.users import EARN, REDEEM, TRANSACTION_TYPES
 
 
@@ -188,8 +189,7 @@ def anomaly_explanations(facts: DataFrame, users: DataFrame, current, previous)
     months to segment values: each row gives a segment's value in both months
     and its share of the total change."""
     months = facts.where(F.col("event_month").isin(F.lit(current), F.lit(previous)))
-    joined = months.join(users.select("user_id", "acquisition_channel", "user_tier"),
-                         "user_id", "left")
+    joined = with_user_columns(months, users, ["acquisition_channel", "user_tier"])
     is_cur = F.col("event_month") == F.lit(current)
     earned = F.when(F.col("event_type") == EARN, F.col("miles_amount")).otherwise(0.0)
     dims = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))

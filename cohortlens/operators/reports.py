@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.periods import REPORT_GRAINS, explode_grains, step_by_label
+from cohortlens.operators.facts import with_user_columns
 
 STATES = ("New", "Retained", "Resurrected", "Churned")
 
@@ -119,8 +120,7 @@ def user_segments(facts: DataFrame, users: DataFrame, grains=REPORT_GRAINS) -> D
     count is planned as a partial aggregate on (keys, user_id), so repeated
     events of one user collapse before the shuffle.
     """
-    joined = facts.select("user_id", "event_date", "country", "platform").join(
-        users.select("user_id", "acquisition_channel"), "user_id", "left")
+    joined = with_user_columns(facts, users, ["acquisition_channel"])
     dims = F.array(
         F.struct(F.lit("acquisition_channel").alias("dimension"),
                  F.col("acquisition_channel").alias("value")),

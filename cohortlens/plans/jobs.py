@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cohortlens import session
 from cohortlens.functions.periods import COHORT_GRAINS, WEEK, WEEK_SUNDAY
 from cohortlens.operators import (
-    activity, approx, attribution, cohorts, dimension_merge, engagement, facts, growth, insights, loading,
-    models, quality, reports, staging, timeline, users)
+    activity, approx, attribution, cohorts, date_ranges, dimension_merge, engagement, facts, growth, insights,
+    loading, models, quality, reports, segments, staging, timeline, users)
 from cohortlens.operators import facts as facts_op
 from cohortlens.plans import build, incremental, inputs
 from cohortlens.sinks.tables import read_table, replace_table
@@ -33,12 +33,15 @@ def _written_once(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return read_table(spark, path, like=df)
 
 
-def _users_and_facts(spark, data_dir):
-    """The staged log, its users and its facts. Users are written once: they are
-    joined more than once, and Spark can split a hot user's join with a stored side."""
-    staged = inputs.staged(spark, data_dir)
+def _users_and_facts(spark: SparkSession, data_dir: str, *also: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The staged log, its users, and its facts with the columns of the user named by ``also``.
+
+    The staged log and the users are written once: both are read twice, and Spark can
+    split a hot user's join only between stored sides.
+    """
+    staged = _written_once(spark, inputs.staged(spark, data_dir), "staged")
     dim = _written_once(spark, users.user_dimension(staged), "users")
-    return staged, dim, facts.event_facts(staged, dim)
+    return staged, dim, facts.event_facts(staged, dim, also)
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,15 +134,37 @@ def growth_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 # Engagement ------------------------------------------------------------
 
 def build_engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, dim, fct = _users_and_facts(spark, data_dir)
+    _, dim, fct = _users_and_facts(spark, data_dir, *engagement.USER_COLUMNS)
     return _stored(spark, data_dir, engagement.engagement_rollup(fct, dim), "rollup")
 
 
 def engagement_period_miles(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, dim, fct = _users_and_facts(spark, data_dir)
+    _, dim, fct = _users_and_facts(spark, data_dir, *engagement.USER_COLUMNS)
     return engagement.engagement_rollup(fct, dim, miles=engagement.PERIOD)
 
 
+def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and miles for every combination of the five segments."""
+    _, _, fct = _users_and_facts(spark, data_dir, "acquisition_channel")
+    return segments.segment_cube(fct)
+
+
+def segment_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that any two segments share in each month."""
+    _, _, fct = _users_and_facts(spark, data_dir, "acquisition_channel", "user_tier")
+    return segments.segment_overlap(fct)
+
+
+def date_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily summaries of users and miles, then answer every range of months from them."""
+    fct = _written_once(spark, _flagged(spark, data_dir), "flagged-events")
+    visits = _replaced(date_ranges.daily_visits(fct), session.table_dir(spark, data_dir, "daily-visits"))
+    miles = _replaced(date_ranges.daily_miles(fct), session.table_dir(spark, data_dir, "daily-miles"))
+    months = sorted(r[0] for r in visits.select(F.trunc("event_date", "month")).distinct().collect())  # calendar months
+    report = date_ranges.range_report(visits, miles, date_ranges.month_ranges(months))
+    return report.withColumn("range_end", F.trunc("range_end", "month"))
+
+
 # Cohorts ---------------------------------------------------------------
 
 def activity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +216,7 @@ def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, dim, fct = _users_and_facts(spark, data_dir)
+    _, dim, fct = _users_and_facts(spark, data_dir, "acquisition_channel")
     return reports.user_segments(fct, dim)
 
 
@@ -529,7 +554,7 @@ def miles_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged, dim, fct = _users_and_facts(spark, data_dir)
+    staged, dim, fct = _users_and_facts(spark, data_dir, "acquisition_channel", "user_tier")
     full = _latest_full_month(_last_event_date(staged))
     prev = (full - _dt.timedelta(days=1)).replace(day=1)
     return models.anomaly_explanations(fct, dim, full, prev)
