@@ -7,6 +7,8 @@ re-sent rows never double count downstream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,8 @@ SURVIVOR_ORDER = [
 EVENT_ID_TIME_FORMAT = "yyyyMMddHHmmssSSSSSS"
 
 
-def clean_events(raw: DataFrame) -> DataFrame:
-    """Drop rows without user or time, normalise strings, add dates and an id.
+def clean_events(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Drop rows without user or time, normalise strings, add dates and an id; keep the columns named by ``also``.
 
     Rows are dropped on the *raw* NULL test, so an id of only blanks survives
     as ``''``. NULL gender and utm_source become ``'unknown'``; empty strings
@@ -53,6 +55,7 @@ def clean_events(raw: DataFrame) -> DataFrame:
         clean_lower("platform").alias("platform"),
         clean_lower(F.coalesce("utm_source", F.lit("unknown"))).alias("utm_source"),
         clean_upper("country").alias("country"),
+        *also,
     )
 
 

@@ -16,10 +16,10 @@ from cohortlens import session
 from cohortlens.functions.periods import COHORT_GRAINS, WEEK, WEEK_SUNDAY
 from cohortlens.operators import (
     activity, approx, attribution, cohorts, date_ranges, dimension_merge, engagement, facts, growth, insights,
-    loading, models, quality, reports, segments, staging, timeline, users)
+    loading, models, quality, reports, segments, staging, statements, timeline, users)
 from cohortlens.operators import facts as facts_op
-from cohortlens.plans import build, incremental, inputs
-from cohortlens.sinks.tables import read_table, replace_table
+from cohortlens.plans import build, erasure, incremental, inputs, publish, state_log
+from cohortlens.sinks.tables import current_copy, is_written, read_table, replace_table
 from cohortlens.sources import export_csv
 from cohortlens.sources.tables import (
     CSV_NULL, TIMESTAMP_CSV_FORMAT, delivery_glob, read_events, stream_raw_events)
@@ -304,13 +304,34 @@ def nightly_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count of each table of the nightly build."""
-    result = build.run_build(spark, inputs.raw_events(spark, data_dir),
-                             session.table_dir(spark, data_dir, "nightly"), run_tests=False)
-    rows = [(query, result.counts[table]) for query, table, _ in build.BUILD_STEPS]
+    """Row count of each stored table of the nightly build, which runs first if it never has."""
+    root = session.table_dir(spark, data_dir, "nightly")
+    folders = {query: f"{root}/{table}" for query, table, _ in build.BUILD_STEPS}
+    if not all(current_copy(spark, folder) for folder in folders.values()):
+        build.run_build(spark, inputs.raw_events(spark, data_dir), root, run_tests=False)
+    rows = [(query, read_table(spark, current_copy(spark, folder)).count()) for query, folder in folders.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish all tables, take in the second delivery, and describe the tables that the names then give."""
+    root = session.table_dir(spark, data_dir, "published")
+    publish.build_and_publish(spark, inputs.raw_events(spark, data_dir), root)
+    publish.update_and_publish(spark, inputs.increment_events(spark, data_dir), root)
+    return publish.column_report(spark)
+
+
+#: Users without an event for a year before this day are erased.
+ERASURE_AS_OF = _dt.date(2025, 7, 2)
+
+
+def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables, then erase the users who have been inactive for over a year."""
+    root = session.table_dir(spark, data_dir, "erasable")
+    build.run_build(spark, inputs.raw_events(spark, data_dir), root, run_tests=False)
+    return erasure.erase_inactive_users(spark, root, ERASURE_AS_OF)
+
+
 # Incremental maintenance ----------------------------------------------
 
 # The first delivery holds what had loaded by this instant; the second
@@ -382,6 +403,35 @@ def backfill_event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.backfill_facts(spark, path, exported)
 
 
+def growth_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every delivery into the stored lifecycle states, and report what each after the first changed."""
+    root = session.table_dir(spark, data_dir, "growth-log")
+    numbered = inputs.numbered_deliveries(spark, data_dir)
+    numbers = sorted(r[0] for r in numbered.select("delivery_no").distinct().collect())  # one for each delivery
+    state_log.take_in(root, 1, inputs.raw_events(spark, data_dir))
+    state_log.take_in(root, 2, inputs.increment_events(spark, data_dir))
+    for n in numbers:
+        state_log.take_in(root, n, numbered.where(F.col("delivery_no") == n))
+    return state_log.restatements(spark, root).where(F.col("delivery_no") > 1)
+
+
+STATEMENT_MONTHS = _dt.date(2024, 1, 1), _dt.date(2025, 6, 1)
+
+
+def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issue the statements of every month that has none yet; issued ones are never written again."""
+    table = session.table_dir(spark, data_dir, "statements")
+    months = [_dt.date(y, m, 1) for y in range(2024, 2026) for m in range(1, 13)]
+    folders = {m: f"{table}/statement_month={m}" for m in months if STATEMENT_MONTHS[0] <= m <= STATEMENT_MONTHS[1]}
+    due = {month: folder for month, folder in folders.items() if not is_written(spark, folder)}
+    if due:
+        lines = statements.monthly_statements(inputs.raw_events(spark, data_dir), *STATEMENT_MONTHS)
+        lines = _written_once(spark, lines.where(F.col("statement_month").isin(*due)), "statement-lines")
+        for month, folder in due.items():
+            lines.where(F.col("statement_month") == F.lit(month)).drop("statement_month").write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(table).select(*statements.STATEMENT_COLUMNS)
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.late_arrival_report(inputs.both_deliveries(spark, data_dir))
 
@@ -562,14 +612,15 @@ def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------
 
-def _stream_dirs(spark, name):
-    root = session.new_output_dir(spark, name)
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Where a stream keeps its output and its checkpoint, so that the next run goes on from there."""
+    root = session.table_dir(spark, data_dir, f"streams/{name}")
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs.raw_events(spark, data_dir)
-    out, cp = _stream_dirs(spark, "stream-dau")
+    out, cp = _stream_dirs(spark, data_dir, "dau")
     src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
     streams.run_to_end(streams.start_append(
         streams.daily_active_users(streams.stage_stream(src)), out, cp))
@@ -578,7 +629,7 @@ def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs.raw_events(spark, data_dir)
-    out, cp = _stream_dirs(spark, "stream-sessions")
+    out, cp = _stream_dirs(spark, data_dir, "sessions")
     src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
     streams.run_to_end(streams.start_append(
         streams.user_sessions(streams.stage_stream(src)), out, cp))
@@ -587,7 +638,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = inputs.accepted_values(spark, data_dir)
-    out, cp = _stream_dirs(spark, "stream-quarantine")
+    out, cp = _stream_dirs(spark, data_dir, "quarantine")
     src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
     q = streams.quarantine(src, accepted)
     streams.run_to_end(streams.start_append(q, out, cp))
@@ -596,7 +647,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs.raw_events(spark, data_dir)
-    out, cp = _stream_dirs(spark, "stream-first-touch")
+    out, cp = _stream_dirs(spark, data_dir, "first-touch")
     src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
     cleaned = staging.clean_events(src)
     sink = streams.FirstTouchSink(out)
@@ -608,7 +659,7 @@ def stream_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_miles_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs.raw_events(spark, data_dir)
-    out, cp = _stream_dirs(spark, "stream-balance")
+    out, cp = _stream_dirs(spark, data_dir, "balance")
     src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
     sink = streams.BalanceSink(out)
     q = (staging.clean_events(src).writeStream.foreachBatch(sink)
@@ -619,7 +670,7 @@ def stream_miles_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs.raw_events(spark, data_dir)
-    root = session.new_output_dir(spark, "stream-facts")
+    root = session.table_dir(spark, data_dir, "streams/facts")
     src = (spark.readStream.schema(inputs.raw_events(spark, data_dir).schema)
            .option("maxFilesPerTrigger", 1)
            .parquet(delivery_glob(data_dir, "event_stream", "event_increment")))
@@ -637,10 +688,20 @@ def _facts_schema(spark, data_dir):
     return facts.event_facts(staged, facts.first_seen(staged)).schema
 
 
+def stream_growth_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every user's lifecycle states current from the stream of all deliveries."""
+    inputs.raw_events(spark, data_dir)
+    out, cp = _stream_dirs(spark, data_dir, "growth-states")
+    src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream", "event_increment", "event_deliveries"))
+    streams.run_to_end(src.writeStream.foreachBatch(lambda batch, number: state_log.take_in(out, number, batch))
+                       .option("checkpointLocation", cp).trigger(availableNow=True).start())
+    return state_log.settled_states(spark, out)
+
+
 def stream_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged log kept by a streaming query with a 3-day watermark."""
     inputs.raw_events(spark, data_dir)
-    out, cp = _stream_dirs(spark, "stream-staged")
+    out, cp = _stream_dirs(spark, data_dir, "staged")
     src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
     staged = streams.stage_stream(src)
     streams.run_to_end(streams.start_append(staged, out, cp))

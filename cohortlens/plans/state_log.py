@@ -1,0 +1,90 @@
+"""Lifecycle states kept up to date by deliveries, each paying only for the users it touches.
+
+Two stored tables have a folder for each delivery: the cleaned events it brought, and
+the states of the users it brought events of, found anew from all their events so
+far. A user's states are those of the latest delivery that has any. Taking a
+delivery in again replaces its folders by the same rows, so after a stop it is
+simply repeated; folders of other deliveries, and users without delivered rows,
+are never written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cohortlens.functions.periods import step_by_label
+from cohortlens.operators import growth, staging
+
+DELIVERY = "delivery_no"
+_STATE = ["period", "activity_date", "user_classification"]
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(DELIVERY, T.LongType())])).parquet(path)
+
+
+def _states(spark: SparkSession, root: str) -> DataFrame:
+    schema = T.StructType([T.StructField(c, T.DateType() if c.endswith("_date") else T.StringType())
+                           for c in growth.GROWTH_COLUMNS])
+    return _read(spark, f"{root}/states", schema)
+
+
+def take_in(root: str, number: int, raw: DataFrame) -> None:
+    """Add raw events to the log below ``root`` as delivery ``number``.
+
+    Deliveries are taken in by ascending number. Events of any age count.
+    """
+    spark = raw.sparkSession
+    cleaned = staging.clean_events(raw)
+    (cleaned.repartition("user_id", "event_time").sortWithinPartitions("user_id")
+     .write.mode("overwrite").parquet(f"{root}/events/{DELIVERY}={number}"))
+    events = _read(spark, f"{root}/events", cleaned.schema)
+    touched = events.where(F.col(DELIVERY) == number).select("user_id").distinct()
+    theirs = events.where(F.col(DELIVERY) <= number).join(touched, "user_id", "left_semi")
+    states = growth.growth_per_user(staging.dedupe_events(theirs))
+    states.write.mode("overwrite").parquet(f"{root}/states/{DELIVERY}={number}")
+
+
+def current_states(spark: SparkSession, root: str) -> DataFrame:
+    """The states of all users, as ``growth_per_user`` gives them over all deliveries."""
+    latest = F.max(DELIVERY).over(Window.partitionBy("user_id"))
+    return (_states(spark, root).withColumn("latest", latest).where(F.col(DELIVERY) == F.col("latest"))
+            .select(*growth.GROWTH_COLUMNS))
+
+
+def settled_states(spark: SparkSession, root: str) -> DataFrame:
+    """The current states without the Churned ones whose period is not over.
+
+    A Churned row is stored with the activity that it follows, and counts as soon as
+    any user has an event after its period. So nothing has to be written for users
+    without new events.
+    """
+    clock = spark.read.parquet(f"{root}/events").agg(F.max("event_date").alias("last_date"))
+    over = step_by_label(F.col("period"), F.col("activity_date"), 1) <= F.col("last_date")
+    return (current_states(spark, root).join(F.broadcast(clock))  # one row
+            .where((F.col("user_classification") != "Churned") | over).select(*growth.GROWTH_COLUMNS))
+
+
+def restatements(spark: SparkSession, root: str) -> DataFrame:
+    """What each delivery changed in the number of users by period, date and state.
+
+    Each state is compared with those of the user's previous delivery; users that a
+    delivery does not touch cannot change. The first delivery adds all its states.
+    """
+    states = _states(spark, root).select("user_id", *_STATE, DELIVERY)
+    following = F.lead(DELIVERY).over(Window.partitionBy("user_id").orderBy(DELIVERY))
+    versions = states.select("user_id", DELIVERY).distinct().withColumn("next", following)
+    held = (states.join(versions, ["user_id", DELIVERY])
+            .select("user_id", *_STATE, F.inline(F.array(
+                F.struct(F.col(DELIVERY), F.lit(1).alias("now"), F.lit(0).alias("before")),
+                F.struct(F.col("next").alias(DELIVERY), F.lit(0).alias("now"), F.lit(1).alias("before")))))
+            .where(F.col(DELIVERY).isNotNull())
+            .groupBy("user_id", *_STATE, DELIVERY).agg(F.max("now").alias("now"), F.max("before").alias("before")))
+    changes = held.where("now <> before").groupBy(DELIVERY, *_STATE).agg(
+        F.sum("now").alias("users_added"), F.sum("before").alias("users_removed"))
+    so_far = F.sum(F.col("users_added") - F.col("users_removed")).over(Window.partitionBy(*_STATE).orderBy(DELIVERY))
+    return (changes.withColumn("users_after", so_far)
+            .withColumn("users_before", F.col("users_after") - F.col("users_added") + F.col("users_removed"))
+            .select(DELIVERY, *_STATE, "users_before", "users_after", "users_added", "users_removed"))

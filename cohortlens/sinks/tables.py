@@ -42,6 +42,11 @@ def _committed_at(spark: SparkSession, folder: str) -> int:
     return files.getFileStatus(marker).getModificationTime() if files.exists(marker) else -1
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has committed a write to the folder."""
+    return _committed_at(spark, folder) >= 0
+
+
 def current_copy(spark: SparkSession, table: str) -> str | None:
     """The folder with the latest complete version of a stored table, or None."""
     written = [(at, folder) for folder in (f"{table}/{c}" for c in COPIES)
