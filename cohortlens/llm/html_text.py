@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from cohortlens.llm.tables import annotate
 
 #: Elements whose text is no part of an article.
-SKIPPED = frozenset("""aside button canvas datalist dialog embed footer form head iframe input label map menu nav noscript
+SKIPPED = frozenset("""aside button canvas datalist dialog embed footer head iframe input label map menu nav noscript
 object option script select style svg template textarea title video audio""".split())
 #: Elements that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,6 +31,19 @@ popup promo promoted promotion related replies reply respond search share sharin
 subscribe subscription toolbar widget""".split())
 #: Of these, words for what readers or the law add to a page; they seldom name a layout.
 ADDED = frozenset("comment comments consent cookie cookies disqus replies reply respond".split())
+#: Words that only say which part of a layout an element is.
+LAYOUT = frozenset("""area bar block box button buttons card cards container content form group heading icon icons inner item
+items link links list module outer panel post posts row section slot story stories title top bottom left right unit wrap
+wrapper""".split())
+#: An element whose end tag may be left out ends where one of these starts, unless one of the others is open inside it.
+ENDS = {"p": ("address article aside blockquote center details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+              "hr main menu nav ol p pre section table ul", "button td th caption"),
+        "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "td": ("td th tr tbody tfoot", "table"),
+        "th": ("td th tr tbody tfoot", "table"), "tr": ("tr tbody tfoot", "table")}
+#: For each start tag, the elements that it ends and those that keep it from looking further out.
+ENDED_BY = {tag: ({e for e, (starts, _) in ENDS.items() if tag in starts.split()},
+                  {b for _, (starts, around) in ENDS.items() if tag in starts.split() for b in around.split()})
+            for starts, _ in ENDS.values() for tag in starts.split()}
 #: Elements whose id is a place to link to and says nothing about their part in the page.
 ANCHORS = frozenset("a h1 h2 h3 h4 h5 h6 p".split())
 #: Characters outside links that make a line a paragraph.
@@ -48,6 +61,7 @@ class Element:
     region: int
     kind: tuple[str, str | None, str | None]  # tag, class, id
     named: set[str]
+    surely: bool = False  # whether a name has no other words than those of boilerplate and layout
 
 
 @dataclass
@@ -65,19 +79,35 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether its text is skipped, its block element
+        self.open: list[tuple[str, bool, int, bool]] = []  # tag, whether its text is skipped, its block element, in a link
+        self.times_open: Counter[str] = Counter()
         self.elements = [Element(0, 0, ("", None, None), set())]
         self.article_regions: set[int] = set()
         self.lines = [Line(0)]
 
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _state(self) -> tuple[bool, int, bool]:
+        return self.open[-1][1:] if self.open else (False, 0, False)
+
+    def _close(self, first: int) -> None:
+        """Close the open elements from number ``first`` on."""
+        self.times_open.subtract(tag for tag, *_ in self.open[first:])
+        del self.open[first:]
+
+    def _end_before(self, tag: str) -> None:
+        """Close what a start tag ends without an end tag."""
+        ended, around = ENDED_BY.get(tag, ((), ()))
+        while any(self.times_open[e] for e in ended):
+            at = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] in ended or self.open[i][0] in around)
+            if self.open[at][0] in around:
+                break
+            self._close(at)
 
     def _end_line(self) -> None:
         self.lines.append(Line(self._state()[1]))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        skipped, element = self._state()
+        self._end_before(tag)
+        skipped, element, linked = self._state()
         if tag not in INLINE:
             self._end_line()
         self.lines[-1].tags += 1
@@ -85,8 +115,11 @@ class PageLines(HTMLParser):
             if tag == "br":
                 self.handle_data(" ")
             return
-        named = {n.lower() for key, value in attrs if key in ("class", "role") or key == "id" and tag not in ANCHORS
-                 for n in _NAME.findall(value or "")} & BOILERPLATE
+        names = [{word.lower() for word in _NAME.findall(name)} for key, value in attrs
+                 if key in ("class", "role") or key == "id" and tag not in ANCHORS for name in (value or "").split()]
+        if tag == "form":
+            names.append({"reply"})  # a form counts like one that is named so
+        named = set().union(*names) & BOILERPLATE
         if tag in ("html", "body", "main") or tag == "article" and "comment" not in named:
             named = set()
         region = self.elements[element].region
@@ -100,23 +133,24 @@ class PageLines(HTMLParser):
                 region = element
                 if tag in ("article", "main"):
                     self.article_regions.add(region)
-            self.elements.append(Element(parent, region, (tag, given.get("class"), given.get("id")), named))
+            surely = any(words & BOILERPLATE and words <= BOILERPLATE | LAYOUT for words in names)
+            self.elements.append(Element(parent, region, (tag, given.get("class"), given.get("id")), named, surely))
             self.lines[-1].element = element
-        self.open.append((tag, skipped, element))
+        self.open.append((tag, skipped, element, linked or tag == "a"))
+        self.times_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.times_open[tag]:
+            self._close(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
         if tag not in INLINE:
             self._end_line()
         self.lines[-1].tags += 1
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[0]:
+        skipped, _, linked = self._state()
+        if not skipped:
             self.lines[-1].text.append(data)
-            if any(tag == "a" for tag, _, _ in self.open):
+            if linked:
                 self.lines[-1].linked += len(data)
 
 
@@ -133,7 +167,8 @@ def boilerplate(page: PageLines, kept: list[tuple[Line, str]]) -> list[bool]:
     """For each element, whether it or one that holds it is no part of the article by its names.
 
     A name alone drops no element that holds the marked article, or most of the
-    text of the article or page around it: layouts are named after their parts.
+    text of the article or page around it: layouts are named after their parts. A
+    name with words of its own, such as related-work, drops no paragraphs either.
     """
     elements = page.elements
     dropped = [False] * len(elements)
@@ -154,7 +189,8 @@ def boilerplate(page: PageLines, kept: list[tuple[Line, str]]) -> list[bool]:
         inside[i] = inside[element.parent] or i == article
         most = inside[i] and 2 * size[i] > size[article] and not (
             element.named & ADDED and paragraphs[i] < paragraphs[article])
-        dropped[i] = dropped[element.parent] or bool(element.named) and i not in around and not most
+        named = bool(element.named) and (element.surely or bool(element.named & ADDED) or not paragraphs[i])
+        dropped[i] = dropped[element.parent] or named and i not in around and not most
     return dropped
 
 
@@ -212,10 +248,10 @@ def main_text(html: str) -> str:
     """The article of a page: its blocks in order, white space inside each made one space, joined by one space.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-    comments are left out by element or by name. If the page marks its article,
-    only regions inside it count, and those where text is dense are kept whole.
-    Otherwise all that remains in the element around the dense regions is kept,
-    short paragraphs included, except for lists of links.
+    comments are left out by element or by name. All that remains around the
+    regions where text is dense is kept, short paragraphs included, except for lists
+    of links: in all that the page marks as its article, or else in the element that
+    holds the dense regions.
     """
     page = PageLines()
     page.feed(html)
@@ -231,8 +267,8 @@ def main_text(html: str) -> str:
         return ""
     owners = [elements[line.element].region for line, _ in kept]
     regions = content_regions([line for line, _ in kept], owners, np.array([len(text) for _, text in kept]))
-    if not marked and regions:
-        holder, links = common_holder(elements, regions), menus(elements, kept)
+    if regions:
+        holder, links = 0 if marked else common_holder(elements, regions), menus(elements, kept)
         within = [holder == 0] * len(elements)
         for i, element in enumerate(elements[1:], 1):
             within[i] = within[element.parent] or i == holder

@@ -77,7 +77,7 @@ class LanguageModel:
                 np.where(sizes > 0, likely.max(1), 0.0))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
         documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """One-versus-rest kernel ridge regression on about so many documents of each language.
 
@@ -85,9 +85,11 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     passages is the number of n-grams in both over the root of the product of
     their sizes; a Nyström map on random landmarks approximates it. As the kernel
     is linear in presence, the landmarks and the regression fold into one matrix.
+    Documents are chosen by ``id_col``, so repeated texts count like any others.
     Rows without a language are left out; without any, every text is ``und``.
     """
-    rows = labelled.select(column(text_col).alias("text"), column(lang_col).cast("string").alias("lang"))
+    rows = labelled.select(column(id_col).alias("id"), column(text_col).alias("text"),
+                           column(lang_col).cast("string").alias("lang"))
 
     def one_passage(batches):
         for batch in batches:
@@ -99,7 +101,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     bits.append(found[int(found[0].astype(int).sum()) % len(found)].tobytes())
             yield pa.RecordBatch.from_pydict({"lang": pa.array(languages, pa.string()), "bits": pa.array(bits, pa.binary())})
 
-    sample = (by_label(rows, "lang", "text", documents_per_language).select("text", "lang")
+    sample = (by_label(rows, "lang", "id", documents_per_language).select("text", "lang")
               .mapInArrow(one_passage, "lang string, bits binary").orderBy("lang", "bits").collect())
     languages = sorted({r.lang for r in sample})
     if not sample:

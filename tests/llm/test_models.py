@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.llm import html_text, language, pseudo_likelihood, toxicity
+from cohortlens.llm.samples import by_label
 from tests.llm.conftest import ODD
 
 #: Syllables of two invented languages, and invented insults.
@@ -63,6 +66,17 @@ def test_language_of_held_out_text(spark, documents):
     assert language.with_language(documents((1, "ka")), nothing).first().lang_pred == "und"
 
 
+def test_language_of_few_texts_in_many_rows(spark):
+    english = [f"the cat {i} sat with the other on the mat and the dog saw this" for i in range(50)]
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "der Hund und die Katze sind nicht hier")
+        .otherwise(F.array(*map(F.lit, english))[(F.col("id") % 50).cast("int")]).alias("text"),
+        F.when(F.col("id") % 3 == 0, "de").otherwise("en").alias("lang"))
+    sizes = {r.lang: r["count"] for r in by_label(rows, "lang", "doc_id", 400).groupBy("lang").count().collect()}
+    assert all(300 < n < 500 for n in sizes.values()) and len(sizes) == 2
+    model = language.fit(rows)
+    assert model.decide(["the dog sat on this mat", "die Katze und der Hund"])[0] == ["en", "de"]
+
+
 def test_word_order_raises_the_likelihood(spark, documents):
     rnd = random.Random(2)
     cycle = ["red", "green", "blue", "black", "white", "grey"]
@@ -126,6 +140,30 @@ def test_names_of_layouts_and_headings_drop_no_article(page):
     assert html_text.main_text(page) == STORY
 
 
+PROSE = "Words of the story that go on and on, to the end of a paragraph of some length and more."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<main><h1>Headline</h1><article><p>{PROSE}</article><article>Short one.</article></main>", f"Headline {PROSE} Short one."),
+    (f"<article><p>{PROSE * 3}<section id=related-work><p>{PROSE}</section><div class='search-results-analysis'>{PROSE}</div>"
+     f"<div class=related-posts>{PROSE}</div></article>", f"{PROSE * 3} {PROSE} {PROSE}"),
+    (f"<article><p>{PROSE}<p class=ad>Buy it<p>Closing words<ul><li class=ad>Ad<li>One<ol><li>Two</ol><li>Three</ul></article>",
+     f"{PROSE} Closing words One Two Three"),
+    (f"<body><form id=aspnetForm><div id=story><p>{PROSE}<p>Closing words</div><form>Name <input></form></form>",
+     f"{PROSE} Closing words"),
+    (f"<article><table><tr><td class=ad>Ad<td><p>{PROSE}<tr><td>Cell</table></article>", f"{PROSE} Cell"),
+])
+def test_pieces_of_articles_that_are_easily_lost(page, text):
+    assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("tag", ["<p>", "<div>", "<b>", "<li>"])
+def test_long_pages_with_open_tags_take_seconds(tag):
+    begun = time.monotonic()
+    assert len(html_text.main_text("<article>" + f"{tag}some words </u>" * 100_000).split()) == 200_000
+    assert time.monotonic() - begun < 30
+
+
 def test_long_comments_are_no_article():
     story, comments = "The story goes on and on. " * 9, "<p>" + "I liked it a lot, truly. " * 90
     page = f"<body><div id=story><p>{story}</p></div><div class=comments>{comments}</div>"
