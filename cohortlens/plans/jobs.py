@@ -18,7 +18,7 @@ from cohortlens.operators import (
     activity, approx, attribution, cohorts, date_ranges, dimension_merge, engagement, facts, growth, insights,
     loading, models, quality, reports, segments, staging, statements, timeline, users)
 from cohortlens.operators import facts as facts_op
-from cohortlens.plans import build, erasure, incremental, inputs, publish, state_log
+from cohortlens.plans import build, erasure, incremental, inputs, publish, user_log
 from cohortlens.sinks.tables import current_copy, is_written, read_table, replace_table
 from cohortlens.sources import export_csv
 from cohortlens.sources.tables import (
@@ -381,18 +381,32 @@ def user_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replaced(incremental.merge_history(stored, staging.stage_events(raw), raw.where(is_new)), path)
 
 
-def user_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history of the first delivery, then merge every later one in turn."""
-    path = session.table_dir(spark, data_dir, "user-history-merged")
-    arrived = inputs.raw_events(spark, data_dir)
-    history = _replaced(timeline.user_history(staging.stage_events(arrived)), path)
+def _take_in_all(spark: SparkSession, data_dir: str, root: str, tables: list[str]) -> None:
+    """Take every delivery in turn into a log of per-user tables."""
     numbered = inputs.numbered_deliveries(spark, data_dir)
     numbers = sorted(r[0] for r in numbered.select("delivery_no").distinct().collect())  # one for each delivery
-    for delivery in [inputs.increment_events(spark, data_dir),
-                     *[numbered.where(F.col("delivery_no") == n).drop("delivery_no") for n in numbers]]:
-        arrived = arrived.unionByName(delivery)
-        history = _replaced(incremental.merge_history(history, staging.stage_events(arrived), delivery), path)
-    return history
+    user_log.take_in(root, 1, inputs.raw_events(spark, data_dir), tables)
+    user_log.take_in(root, 2, inputs.increment_events(spark, data_dir), tables)
+    for n in numbers:
+        user_log.take_in(root, n, numbered.where(F.col("delivery_no") == n), tables)
+
+
+def user_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of the first delivery, then merge every later one in turn."""
+    root = session.table_dir(spark, data_dir, "user-history-log")
+    _take_in_all(spark, data_dir, root, ["history"])
+    return user_log.current(spark, root, "history")
+
+
+#: Tables with rows of single users, which a delivery changes only for the users that it names.
+USER_TABLES = ["staged", "users", "facts", "growth_daily", "growth_weekly", "growth_monthly"]
+
+
+def update_touched_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every delivery into the per-user tables, and report how much of each had to be written."""
+    root = session.table_dir(spark, data_dir, "user-tables-log")
+    _take_in_all(spark, data_dir, root, USER_TABLES)
+    return user_log.update_report(spark, root, USER_TABLES)
 
 
 def backfill_event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,13 +420,8 @@ def backfill_event_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every delivery into the stored lifecycle states, and report what each after the first changed."""
     root = session.table_dir(spark, data_dir, "growth-log")
-    numbered = inputs.numbered_deliveries(spark, data_dir)
-    numbers = sorted(r[0] for r in numbered.select("delivery_no").distinct().collect())  # one for each delivery
-    state_log.take_in(root, 1, inputs.raw_events(spark, data_dir))
-    state_log.take_in(root, 2, inputs.increment_events(spark, data_dir))
-    for n in numbers:
-        state_log.take_in(root, n, numbered.where(F.col("delivery_no") == n))
-    return state_log.restatements(spark, root).where(F.col("delivery_no") > 1)
+    _take_in_all(spark, data_dir, root, ["states"])
+    return user_log.restatements(spark, root).where(F.col("delivery_no") > 1)
 
 
 STATEMENT_MONTHS = _dt.date(2024, 1, 1), _dt.date(2025, 6, 1)
@@ -693,9 +702,9 @@ def stream_growth_states(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs.raw_events(spark, data_dir)
     out, cp = _stream_dirs(spark, data_dir, "growth-states")
     src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream", "event_increment", "event_deliveries"))
-    streams.run_to_end(src.writeStream.foreachBatch(lambda batch, number: state_log.take_in(out, number, batch))
+    streams.run_to_end(src.writeStream.foreachBatch(lambda batch, number: user_log.take_in(out, number, batch, ["states"]))
                        .option("checkpointLocation", cp).trigger(availableNow=True).start())
-    return state_log.settled_states(spark, out)
+    return user_log.settled_states(spark, out)
 
 
 def stream_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens import session
 from cohortlens.functions.periods import grain_by_label
 from cohortlens.operators import growth, staging
-from cohortlens.plans import build, erasure, inputs, jobs, publish, state_log
+from cohortlens.plans import build, erasure, inputs, jobs, publish, user_log
 from cohortlens.sinks import tables as sinks
 from cohortlens.sources.tables import RAW_EVENT_SCHEMA
 from tests.conftest import data_dir, rows_of_spark
@@ -106,7 +106,7 @@ def test_restatements_equal_a_comparison_of_full_builds(spark, folder):
         old = new
     assert got == want
     root = session.table_dir(spark, where, "growth-log")
-    assert rows_of_spark(state_log.current_states(spark, root)) == rows_of_spark(growth.growth_per_user(staging.stage_events(arrived)))
+    assert rows_of_spark(user_log.current(spark, root, "states").select(*growth.GROWTH_COLUMNS)) == rows_of_spark(growth.growth_per_user(staging.stage_events(arrived)))
 
 
 def test_streamed_states_equal_settled_batch_states(spark):
@@ -126,3 +126,19 @@ def test_issued_statements_stay(spark):
     first = jobs.monthly_statements(spark, where)
     files = sorted(first.inputFiles())
     assert sorted(jobs.monthly_statements(spark, where).inputFiles()) == files
+
+
+def test_deliveries_rewrite_only_the_users_they_touch(spark, two_deliveries):
+    root = session.new_output_dir(spark, "user-log")
+    tables = list(user_log.TABLES)
+    second = two_deliveries[1].where("user_id <> 'a'")
+    for number, raw in enumerate([two_deliveries[0], second, second, second.limit(0)], 1):
+        user_log.take_in(root, number, raw, tables)
+    staged = staging.stage_events(two_deliveries[0].unionByName(second))
+    for table, build_rows in user_log.TABLES.items():
+        want = build_rows(staged)
+        assert rows_of_spark(user_log.current(spark, root, table).select(*want.columns)) == rows_of_spark(want), table
+    report = {(r.delivery_no, r.table_name): (r.users_touched, r.rows_written) for r in
+              user_log.update_report(spark, root, ["facts", "users"]).collect()}
+    assert report == {(1, "facts"): (3, 4), (2, "facts"): (2, 3), (3, "facts"): (2, 3),
+                      (1, "users"): (3, 3), (2, "users"): (2, 2), (3, "users"): (2, 2)}
