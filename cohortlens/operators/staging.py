@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import clean_lower, clean_upper, strip_whitespace
@@ -59,6 +59,11 @@ def clean_events(raw: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def survivor_rank() -> Column:
+    """The SURVIVOR_ORDER columns as a struct whose minimum is the row that survives."""
+    return F.struct(*(part for c in SURVIVOR_ORDER for part in (F.isnull(c).alias(f"no_{c}"), F.col(c))))
+
+
 def dedupe_events(clean: DataFrame) -> DataFrame:
     """Keep one row per (user_id, event_time).
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.staging import SURVIVOR_ORDER, clean_events, staged_events_sql
+from cohortlens.operators.staging import clean_events, staged_events_sql, survivor_rank
 from cohortlens.operators.users import EARN, REDEEM
 
 STATEMENT_COLUMNS = ["statement_month", "user_id", "opening_balance", "earned", "redeemed", "adjustments", "closing_balance"]
@@ -23,9 +23,8 @@ def monthly_statements(raw: DataFrame, first: dt.date, last: dt.date) -> DataFra
     replaces another. All months come from one pass over the rows.
     """
     month = F.greatest(F.trunc(F.greatest("event_date", F.to_date("loaded_at")), "month"), F.lit(first))
-    order = F.struct(*(part for c in SURVIVOR_ORDER for part in (F.isnull(c).alias(f"no_{c}"), F.col(c))))
     known = (clean_events(raw, also=["loaded_at"]).withColumn("month", month).where(F.col("month") <= F.lit(last))
-             .groupBy("user_id", "event_time", "event_month", "month").agg(F.min(order).alias("row")))
+             .groupBy("user_id", "event_time", "event_month", "month").agg(F.min(survivor_rank()).alias("row")))
     so_far = Window.partitionBy("user_id", "event_time").orderBy("month")
     counted = known.withColumn("row", F.min("row").over(so_far)).withColumn("replaced", F.lag("row").over(so_far))
 

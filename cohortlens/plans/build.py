@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cohortlens.functions.periods import WEEK_SUNDAY
 from cohortlens.operators import cohorts, engagement, facts, growth, quality, staging, users
-from cohortlens.sinks.tables import current_copy, read_table, replace_table
+from cohortlens.sinks.tables import Measures, current_copy, read_table, replace_table
 
 
 @dataclass(frozen=True)
@@ -40,13 +40,13 @@ LAYOUTS = {
 }
 
 
-def store(spark: SparkSession, df: DataFrame, path: str, table: str) -> DataFrame:
-    """Replace the table at ``path`` by ``df`` in the table's layout; return the stored rows."""
+def store(spark: SparkSession, df: DataFrame, path: str, table: str, measures: Measures | None = None) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` in the table's layout, taking ``measures``; return the stored rows."""
     layout = LAYOUTS[table]
     out = df
     if table == "cohorts":
         out = df.withColumn("cohort_month", F.trunc("cohort_period", "month"))
-    copy = replace_table(out, path, list(layout.partition_by), list(layout.sort_by))
+    copy = replace_table(out, path, list(layout.partition_by), list(layout.sort_by), measures)
     return read_table(spark, copy, like=df)
 
 
@@ -93,10 +93,28 @@ TEST_SCHEMA = T.StructType([
 ])
 
 
-def table_tests(table: str, df: DataFrame) -> DataFrame | None:
-    """All declared tests of one table as (check, table_name, column_name, failures)."""
+def row_measures(table: str) -> Measures:
+    """The number of rows, and the failures of the declared tests that look at one row at a time."""
+    nulls = [F.count_if(F.isnull(c)).alias(f"not_null {c}") for c in NOT_NULL.get(table, [])]
+    negative = [F.count_if(F.col(c) < 0).alias(f"no_negative_miles {c}") for t, c in NO_NEGATIVE_MILES.items() if t == table]
+    return Measures([F.count(F.lit(1)).alias("rows"), *nulls, *negative])
+
+
+def tests_of_written(spark: SparkSession, table: str, df: DataFrame, measured: dict[str, int]) -> DataFrame:
+    """All declared tests of a table just written; only tests that compare rows read it again."""
+    rows = [(check, table, column, failures) for name, failures in measured.items() if name != "rows"
+            for check, column in [name.split(" ")]]
+    compared = table_tests(table, df, rows_apart=False)
+    return spark.createDataFrame(rows + (compared.collect() if compared else []), TEST_SCHEMA)  # a few rows
+
+
+def table_tests(table: str, df: DataFrame, rows_apart: bool = True) -> DataFrame | None:
+    """All declared tests of one table as (check, table_name, column_name, failures).
+
+    Without ``rows_apart``, only those that compare rows with each other.
+    """
     parts: list[DataFrame] = []
-    if table in NOT_NULL:
+    if rows_apart and table in NOT_NULL:
         parts.append(quality.check_not_null(df, NOT_NULL[table], table).select(
             F.lit("not_null").alias("check"), "table_name", "column_name",
             F.col("null_rows").alias("failures")))
@@ -113,7 +131,7 @@ def table_tests(table: str, df: DataFrame) -> DataFrame | None:
         c = NO_DUPLICATE_USERS[table]
         parts.append(count_of(quality.check_unique(df, [c], ignore_nulls=False),
                               "no_duplicate_users", c))
-    if table in NO_NEGATIVE_MILES:
+    if rows_apart and table in NO_NEGATIVE_MILES:
         c = NO_NEGATIVE_MILES[table]
         parts.append(count_of(df.where(F.col(c) < 0), "no_negative_miles", c))
     if not parts:
@@ -171,13 +189,11 @@ def run_build(spark: SparkSession, raw: DataFrame, root: str, run_tests: bool =
             df = staging.merge_events(staged_before, raw)
         else:
             df = builder(stored)
-        stored[table] = store(spark, df, f"{root}/{table}", table)
-        counts[table] = stored[table].count()
+        measures = row_measures(table)
+        stored[table] = store(spark, df, f"{root}/{table}", table, measures)
+        counts[table] = measures.taken.get["rows"]
         if run_tests:
-            t = table_tests(table, stored[table])
-            if t is not None:
-                # a few rows per table, evaluated before the next table is built
-                tests[table] = spark.createDataFrame(with_passed(t).collect(), with_passed(t).schema)
+            tests[table] = with_passed(tests_of_written(spark, table, stored[table], measures.taken.get))
     return BuildResult(stored, tests, counts)
 
 

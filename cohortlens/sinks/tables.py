@@ -10,7 +10,9 @@ clustering columns so Parquet row-group statistics can skip data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,11 +23,22 @@ def _layout(df: DataFrame, partition_by: list[str], sort_by: list[str]) -> DataF
     return df.repartitionByRange(*keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)
 
 
+@dataclass(frozen=True)
+class Measures:
+    """Aggregates over the rows of a table, taken while it is written."""
+
+    columns: list[Column]
+    taken: Observation = field(default_factory=Observation)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                sort_by: list[str] | None = None) -> None:
+                sort_by: list[str] | None = None, measures: Measures | None = None) -> None:
     """Replace the table at ``path`` with ``df``."""
     partition_by = partition_by or []
-    writer = _layout(df, partition_by, sort_by or []).write.mode("overwrite")
+    rows = _layout(df, partition_by, sort_by or [])
+    if measures:  # after the layout, whose sampling would count rows twice
+        rows = rows.observe(measures.taken, *measures.columns)
+    writer = rows.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -55,7 +68,7 @@ def current_copy(spark: SparkSession, table: str) -> str | None:
 
 
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None,
-                  sort_by: list[str] | None = None) -> str:
+                  sort_by: list[str] | None = None, measures: Measures | None = None) -> str:
     """Replace the stored table at the lasting location ``table`` and return the new copy's folder.
 
     The rows go to the folder that is not in use and count from the moment that
@@ -65,7 +78,7 @@ def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = No
     """
     current = current_copy(df.sparkSession, table)
     folder = next(f for f in (f"{table}/{c}" for c in COPIES) if f != current)
-    write_table(df, folder, partition_by, sort_by)
+    write_table(df, folder, partition_by, sort_by, measures)
     return folder
 
 

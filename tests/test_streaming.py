@@ -13,7 +13,7 @@ from cohortlens.operators import quality, timeline
 from cohortlens.plans import inputs, jobs
 from cohortlens.sources.tables import delivery_glob, stream_raw_events
 from cohortlens.streaming import jobs as streams
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of_spark
 
 SF = "sf0.01"
 
@@ -92,6 +92,17 @@ def test_fact_upsert_matches_batch_facts(spark, folder):
     assert got.select("event_id").exceptAll(batch.select("event_id")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_streamed_log_has_the_survivors_of_the_batch(spark, name):
+    staged = inputs.staged(spark, data_dir(name))
+    cut = staged.agg(F.max("event_time")).first()[0] - dt.timedelta(days=3)
+    want = rows_of_spark(staged.where(F.unix_micros("event_time") <= F.unix_micros(F.lit(cut))))
+    for _ in range(2):  # the second run finds no new file
+        got = rows_of_spark(jobs.stream_staged_events(spark, data_dir(name)))
+        # the watermark counts in milliseconds, so events of the last one may wait
+        assert not got - want and sum((want - got).values()) <= 1
+
+
 def test_stream_restart_adds_nothing(spark, folder):
     root = tempfile.mkdtemp(prefix="stream-restart-")
     out, cp = os.path.join(root, "out"), os.path.join(root, "cp")
