@@ -708,11 +708,20 @@ def stream_growth_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged log kept by a streaming query, up to three days before the latest event."""
+    """The staged log kept by a streaming query with a 3-day watermark."""
     inputs.raw_events(spark, data_dir)
-    out, cp = _stream_dirs(spark, data_dir, "staged")
+    out, cp = _stream_dirs(spark, data_dir, "staged-events")
     src = stream_raw_events(spark, delivery_glob(data_dir, "event_stream"))
-    staged = streams.survivor_stream(src)
+    staged = streams.stage_stream(src)
+    streams.run_to_end(streams.start_append(staged, out, cp))
+    return spark.read.schema(staged.schema).parquet(out).select(*staged.columns)
+
+
+def stream_settled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged log with the survivors of the batch, kept by a stream up to three days before the latest event."""
+    inputs.raw_events(spark, data_dir)
+    out, cp = _stream_dirs(spark, data_dir, "settled")
+    staged = streams.survivor_stream(stream_raw_events(spark, delivery_glob(data_dir, "event_stream")))
     streams.run_to_end(streams.start_append(staged, out, cp))
     return spark.read.schema(staged.schema).parquet(out).select(*staged.columns)
 

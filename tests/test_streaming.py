@@ -98,7 +98,7 @@ def test_streamed_log_has_the_survivors_of_the_batch(spark, name):
     cut = staged.agg(F.max("event_time")).first()[0] - dt.timedelta(days=3)
     want = rows_of_spark(staged.where(F.unix_micros("event_time") <= F.unix_micros(F.lit(cut))))
     for _ in range(2):  # the second run finds no new file
-        got = rows_of_spark(jobs.stream_staged_events(spark, data_dir(name)))
+        got = rows_of_spark(jobs.stream_settled_events(spark, data_dir(name)))
         # the watermark counts in milliseconds, so events of the last one may wait
         assert not got - want and sum((want - got).values()) <= 1
 
