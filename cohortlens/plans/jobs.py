@@ -263,15 +263,15 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its rejection reason; writes accepted and quarantined rows
-    to separate tables and returns both together."""
+    """Every raw row with its rejection reason; one write puts accepted and quarantined
+    rows into folders of their own, and both are returned together."""
     checked = quality.validate_raw_events(inputs.raw_events(spark, data_dir),
                                           inputs.accepted_values(spark, data_dir))
-    root = session.new_output_dir(spark, "validated")
-    accepted, quarantined = f"{root}/accepted", f"{root}/quarantined"
-    checked.where(F.col("reason").isNull()).write.parquet(accepted)
-    checked.where(F.col("reason").isNotNull()).write.parquet(quarantined)
-    return spark.read.schema(checked.schema).parquet(accepted, quarantined)
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    sorted_out = checked.withColumn("outcome", outcome)
+    path = session.new_output_dir(spark, "validated")
+    sorted_out.write.partitionBy("outcome").parquet(path)
+    return read_table(spark, path, like=sorted_out).drop("outcome")
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
