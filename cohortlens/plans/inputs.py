@@ -10,7 +10,7 @@ from cohortlens.sources import tables
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    session.prepare(spark)
+    session.split_hot_users(session.prepare(spark))
     return tables.read_raw_events(spark, tables.table_path(data_dir, "event_stream"))
 
 

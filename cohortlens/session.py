@@ -20,6 +20,16 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def split_hot_users(spark: SparkSession) -> SparkSession:
+    """Let Spark split a hot user's join even where that costs another shuffle.
+
+    A distinct count of users right after the join would otherwise keep all events of
+    one user in one task.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    return spark
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
