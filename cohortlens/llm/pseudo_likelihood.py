@@ -9,37 +9,44 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.llm.sharding import running_totals
-from cohortlens.llm.tables import block_row, block_value, column, free_name, merged_blocks, other_columns, stored
+from cohortlens.llm.tables import block_row, block_value, column, merged_blocks, other_columns, stored
 
 #: Words on each side that the network sees.
 REACH = 2
 #: Frequent words have an input of their own; the rest share what is left.
 _INPUTS, _OWN_INPUTS = 1280, 1024
 _HIDDEN = 16
-#: The upper branchings of each class have weights of their own; the others, by hash, share as many as follow.
-_OWN_DEPTH, _SHARED_BRANCHINGS = 8, 1 << 14
+#: Each class is cut into 2 ** _GROUP_BITS groups of words at most.
+_GROUP_BITS = 7
 _AT_ONCE = 8192
+#: Masked words in a task's first step of training; steps grow with the words that the task has seen.
+_FIRST_STEP = 1024
 #: Bytes of text whose distinct words are looked up together; larger chunks repeat fewer words.
 _CHUNK_BYTES = 16 << 20
 #: Training passes; each masks its own part of the words, and together they mask every word once.
 ROUNDS = 2
-_CHUNK = "chunk bigint, numbers binary, sizes binary, ids binary, words array<binary>, counts array<bigint>"
 
 
 @dataclass
 class Vocabulary:
     """Words ranked by class, the most frequent first: the first rank of each class, its words and their occurrences.
 
-    Words of a class are equally frequent within a factor of two. A binary tree
-    over their ranks leads to each single word.
+    Words of a class are equally frequent within a factor of two. The upper bits
+    of a word's place in its class give its group, the lower ones the word.
     """
 
     starts: np.ndarray
     sizes: np.ndarray
     counts: np.ndarray
 
+    def __post_init__(self):
+        depths = np.ceil(np.log2(np.maximum(self.sizes, 1))).astype(np.int64)
+        self.bits = np.maximum(depths - _GROUP_BITS, 0)
+        self.groups = -(-self.sizes >> self.bits)
+
     def windows(self, ranks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The inputs around each word of texts with so many words; the last input stands for a text's ends."""
         at = np.arange(len(ranks)) + REACH * (np.repeat(np.arange(len(sizes)), sizes) + 1)
@@ -47,141 +54,179 @@ class Vocabulary:
         padded[at] = np.where(ranks < _OWN_INPUTS, ranks, _OWN_INPUTS + ranks % (_INPUTS - _OWN_INPUTS - 1))
         return np.stack([padded[at + i] for i in range(-REACH, REACH + 1) if i], 1)
 
-    def paths(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The class of each word, and the branchings on the way to it: whose they are, their weights, and 1 or -1 for the side."""
-        classes = np.searchsorted(self.starts, ranks, "right") - 1
-        place, size = ranks - self.starts[classes], self.sizes[classes]
-        depths = np.ceil(np.log2(self.sizes)).astype(np.int64)[classes]
-        owners, branchings, sides = [], [], []
-        for depth in range(depths.max(initial=0)):
-            below = depths - depth - 1
-            own = np.nonzero(below >= 0)[0]
-            node = place[own] >> (below[own] + 1)
-            own_way = ((2 * node + 1) << below[own]) < size[own]  # else no word lies on the other side
-            own, node = own[own_way], node[own_way] + (1 << depth)
-            if depth < _OWN_DEPTH:
-                branching = (classes[own] << _OWN_DEPTH) + node
-            else:
-                mixed = (2 * self.starts[classes[own]] + node).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                branching = (len(self.starts) << _OWN_DEPTH) + (mixed >> np.uint64(32)).astype(np.int64) % _SHARED_BRANCHINGS
-            owners.append(own)
-            branchings.append(branching)
-            sides.append(2 * (place[own] >> below[own] & 1) - 1)
-        joined = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (owners, branchings, sides))
-        return classes, *joined
+    def by_class(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """An order that puts words of a class together; in that order, their classes and places there; and where classes end."""
+        classes = (np.searchsorted(self.starts, ranks, "right") - 1).astype(np.int8)
+        order = np.argsort(classes, kind="stable")
+        classes = classes[order].astype(np.int64)
+        ends = np.cumsum(np.bincount(classes, minlength=len(self.starts)))
+        return order, classes, (ranks[order] - self.starts[classes]).astype(np.int32), ends
 
 
 class WindowNetwork:
-    """Predicts a word from the words around it: its class, then each branching of the class's tree."""
+    """Predicts a word from the words around it: its class, its group there, then each bit of its place in the group.
+
+    All three see the hidden layer. A bit is only predicted where the vocabulary has
+    words on both sides of it, so the probabilities of all words sum to one.
+    """
 
     def __init__(self, vocabulary: Vocabulary, weights: np.ndarray | None = None):
         self.vocabulary = vocabulary
-        classes = len(vocabulary.starts)
-        branchings = (classes << _OWN_DEPTH) + _SHARED_BRANCHINGS
-        self.shapes = ((2 * REACH * _INPUTS, _HIDDEN), (_HIDDEN,), (_HIDDEN, classes), (classes,), (branchings, _HIDDEN), (branchings,))
+        bits, groups = vocabulary.bits, vocabulary.groups
+        ends = len(groups) + np.cumsum(groups)
+        self.groups = [slice(end - size, end) for end, size in zip(ends, groups)]
+        self.bits = [slice(end - size, end) for end, size in zip(np.cumsum(bits), bits)]
+        outputs, turns = len(groups) + int(groups.sum()), int(bits.sum())
+        self.shapes = ((2 * REACH * _INPUTS, _HIDDEN), (_HIDDEN,), (_HIDDEN, outputs), (outputs,), (_HIDDEN, turns), (turns,))
         if weights is None:
             weights = np.zeros(sum(int(np.prod(s)) for s in self.shapes))
             embedding, _, output, prior, _, _ = self._split(weights)
             random = np.random.default_rng(0)
             embedding[:], output[:] = random.normal(0, 0.1, embedding.shape), random.normal(0, 0.1, output.shape)
-            prior[:] = np.log(vocabulary.counts / max(1, vocabulary.counts.sum()))
+            prior[:len(groups)] = np.log(vocabulary.counts / max(1, vocabulary.counts.sum()))
+            for own, size, low in zip(self.groups, vocabulary.sizes, bits):
+                first = np.arange(own.stop - own.start) << low
+                prior[own] = np.log((np.minimum(size, first + (1 << low)) - first) / size)
         self.weights = weights.astype(np.float32)
         self.squares = np.full(len(self.weights), 1e-6, np.float32)
-        self.embedding, self.bias, self.output, self.prior, self.branches, self.leaning = self._split(self.weights)
+        self.gradient, self.scratch = np.empty((2, len(self.weights)), np.float32)
+        self.embedding, self.bias, self.output, self.prior, self.turns, self.leaning = self._split(self.weights)
 
     def _split(self, flat: np.ndarray) -> list[np.ndarray]:
         ends = np.cumsum([int(np.prod(s)) for s in self.shapes])[:-1]
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self.shapes)]
 
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = windows + np.arange(2 * REACH) * _INPUTS
-        hidden = np.tanh(self.embedding[rows].sum(1) + self.bias)
-        scores = hidden @ self.output + self.prior
-        scores -= scores.max(1, keepdims=True)
-        return rows, hidden, scores
+    def _hidden(self, inputs: np.ndarray) -> np.ndarray:
+        hidden = self.bias + self.embedding.take(inputs[0], 0)
+        for row in inputs[1:]:
+            hidden += self.embedding.take(row, 0)
+        return np.tanh(hidden, out=hidden)
 
-    def _toward(self, hidden: np.ndarray, owners: np.ndarray, branchings: np.ndarray, sides: np.ndarray) -> np.ndarray:
-        """How strongly each branching leans to the side of its word."""
-        return sides * (np.einsum("ij,ij->i", hidden[owners], self.branches[branchings]) + self.leaning[branchings])
+    def _choose(self, hidden: np.ndarray, options: slice, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-probability of the chosen option of each word, and the probabilities of all."""
+        scores = hidden @ self.output[:, options]
+        scores += self.prior[options]
+        scores -= scores.max(1, keepdims=True)
+        logs = scores[np.arange(len(chosen)), chosen]
+        np.exp(scores, out=scores)
+        totals = scores @ np.ones(scores.shape[1], np.float32)
+        scores /= totals[:, None]
+        return logs - np.log(totals), scores
+
+    def _turn(self, hidden: np.ndarray, places: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray]:
+        """For words of one class: 1 or -1 for each lower bit (0 if not open), and how far the network leans to that side."""
+        below = np.arange(self.vocabulary.bits[own], dtype=np.int32)
+        upper = places[:, None] >> below
+        sides = (2 * (upper & 1) - 1).astype(np.float32)
+        sides *= (upper | 1) << below < self.vocabulary.sizes[own]
+        return sides, sides * (hidden @ self.turns[:, self.bits[own]] + self.leaning[self.bits[own]])
+
+    def _classes(self, places: np.ndarray, ends: np.ndarray):
+        """Each class with several words: its number, where its words lie, and their places and groups."""
+        for own, (begin, end) in enumerate(zip([0, *ends], ends)):
+            if begin < end and self.vocabulary.sizes[own] > 1:
+                yield own, slice(begin, end), places[begin:end], places[begin:end] >> self.vocabulary.bits[own]
 
     def log_probabilities(self, windows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        _, hidden, scores = self._forward(windows)
-        classes, owners, branchings, sides = self.vocabulary.paths(ranks)
-        ways = -np.logaddexp(0, -self._toward(hidden, owners, branchings, sides))
-        return (scores[np.arange(len(ranks)), classes] - np.log(np.exp(scores).sum(1))
-                + np.bincount(owners, ways, len(ranks)))
+        order, classes, places, ends = self.vocabulary.by_class(ranks)
+        hidden = self._hidden(input_rows(windows[order]))
+        logs, _ = self._choose(hidden, slice(len(ends)), classes)
+        for own, some, place, group in self._classes(places, ends):
+            logs[some] += self._choose(hidden[some], self.groups[own], group)[0]
+            if self.vocabulary.bits[own]:
+                sides, toward = self._turn(hidden[some], place, own)
+                logs[some] -= (np.log1p(np.exp(-np.clip(toward, -30, 30))) * np.abs(sides)).sum(1)
+        result = np.empty(len(ranks))
+        result[order] = logs
+        return result
 
     def learn(self, windows: np.ndarray, ranks: np.ndarray, rate: float) -> None:
         """One step of AdaGrad on the masked words given by their windows."""
-        rows, hidden, scores = self._forward(windows)
-        classes, owners, branchings, sides = self.vocabulary.paths(ranks)
-        error = np.exp(scores)
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(ranks)), classes] -= 1
-        error /= len(ranks)
-        toward = self._toward(hidden, owners, branchings, sides)
-        missed = (-sides / (1 + np.exp(np.clip(toward, -30, 30))) / len(ranks)).astype(np.float32)
-        gradient = np.zeros_like(self.weights)
-        embedding, bias, output, prior, branches, leaning = self._split(gradient)
-        back = error @ self.output.T
-        add_rows(back, owners, missed[:, None] * self.branches[branchings])
+        order, classes, places, ends = self.vocabulary.by_class(ranks)
+        inputs = input_rows(windows[order])
+        hidden = self._hidden(inputs)
+        back, gradient, scratch = np.zeros_like(hidden), self.gradient, self.scratch
+        gradient[:] = 0
+        embedding, bias, output, prior, turns, leaning = self._split(gradient)
+
+        def correct(some: slice, options: slice, chosen: np.ndarray) -> None:
+            error = self._choose(hidden[some], options, chosen)[1]
+            error[np.arange(len(chosen)), chosen] -= 1
+            back[some] += error @ self.output[:, options].T
+            output[:, options] = hidden[some].T @ error
+            prior[options] = error.sum(0)
+
+        correct(slice(None), slice(len(ends)), classes)
+        for own, some, place, group in self._classes(places, ends):
+            correct(some, self.groups[own], group)
+            if self.vocabulary.bits[own]:
+                sides, toward = self._turn(hidden[some], place, own)
+                missed = -sides / (1 + np.exp(np.clip(toward, -30, 30)))
+                back[some] += missed @ self.turns[:, self.bits[own]].T
+                turns[:, self.bits[own]] = hidden[some].T @ missed
+                leaning[self.bits[own]] = missed.sum(0)
         back *= 1 - hidden * hidden
-        add_rows(embedding, rows.ravel(), np.repeat(back, rows.shape[1], 0))
         bias += back.sum(0)
-        output += hidden.T @ error
-        prior += error.sum(0)
-        add_rows(branches, branchings, missed[:, None] * hidden[owners])
-        np.add.at(leaning, branchings, missed)
-        self.squares += gradient * gradient
-        self.weights -= rate * gradient / np.sqrt(self.squares)
+        for row in inputs:
+            np.add.at(embedding.reshape(-1), (row[:, None] * _HIDDEN + np.arange(_HIDDEN)).ravel(), back.ravel())
+        gradient /= len(ranks)
+        self.squares += np.multiply(gradient, gradient, out=scratch)
+        gradient /= np.sqrt(self.squares, out=scratch)
+        gradient *= rate
+        self.weights -= gradient
 
 
-def add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Adds each row of ``values`` to its row of ``total``; numpy does this fastest on flat arrays."""
-    width = total.shape[1]
-    np.add.at(total.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.astype(total.dtype).ravel())
+def input_rows(windows: np.ndarray) -> np.ndarray:
+    """The embedding's row for each place of the windows, one array a place."""
+    return windows.T.astype(np.int64, order="C") + _INPUTS * np.arange(2 * REACH)[:, None]
 
 
 def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each chunk of (number, text): its distinct words, and its texts as numbers of these words.
+    """One row for each chunk of (row, text): its rows, its distinct words, and its texts as numbers of these words.
 
     Words are split at ASCII white space, with A-Z in lower case.
     """
     known: dict[bytes, int] = {}
-    numbers: list[int] = []
+    rows: list[pa.Array] = []
     texts: list[np.ndarray] = []
 
     def chunk() -> pa.RecordBatch:
-        ids = np.concatenate(texts)
-        row = [numbers[0], np.array(numbers, np.int64).tobytes(), np.array([len(t) for t in texts], np.int64).tobytes(),
-               ids.tobytes(), list(known), np.bincount(ids, minlength=len(known))]
-        types = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-        for part in (known, numbers, texts):
+        ids, own = np.concatenate(texts), pa.concat_arrays(rows)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        packed = pa.compress(ids.tobytes(), codec="zstd", asbytes=True)
+        row = [pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own), pa.array([sizes.tobytes()], pa.binary()),
+               pa.array([packed], pa.binary()), pa.array([list(known)], pa.list_(pa.binary())),
+               pa.array([np.bincount(ids, minlength=len(known))], pa.list_(pa.int64()))]
+        for part in (known, rows, texts):
             part.clear()
-        return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, types)],
-                                          names=["chunk", "numbers", "sizes", "ids", "words", "counts"])
+        return pa.RecordBatch.from_arrays(row, names=["rows", "sizes", "ids", "words", "counts"])
 
     size = 0
     for batch in batches:
-        for number, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        begin = 0
+        for i, text in enumerate(batch.column(1)):
             data = text.as_py() or b""
-            numbers.append(number)
             texts.append(np.array([known.setdefault(w, len(known)) for w in data.lower().split()], np.int32))
             size += len(data)
             if size >= _CHUNK_BYTES:
+                rows.append(batch.column(0)[begin:i + 1])
                 yield chunk()
-                size = 0
-    if numbers:
+                begin, size = i + 1, 0
+        if begin < batch.num_rows:
+            rows.append(batch.column(0)[begin:])
+    if texts:
         yield chunk()
 
 
 def ranked_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
-    """The texts of (number, text) in chunks with the rank of every word, and the vocabulary.
+    """The texts of (row, text) in chunks with the rank of every word, and the vocabulary.
 
     Every distinct word is counted exactly. The words stay in tables, whatever
     their number; only the sizes of the classes, 63 at most, go through the driver.
     """
-    chunks = stored(texts.mapInArrow(split_words, _CHUNK), "word-chunks")
+    schema = (T.StructType().add("rows", T.ArrayType(texts.schema[0].dataType)).add("sizes", "binary").add("ids", "binary")
+              .add("words", T.ArrayType(T.BinaryType())).add("counts", T.ArrayType(T.LongType())))
+    chunks = stored(texts.mapInArrow(split_words, schema).withColumn("chunk", F.monotonically_increasing_id()), "word-chunks")
     words = (chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("id", "w"))
              .select("chunk", "id", F.col("w.words").alias("word"), F.col("w.counts").alias("n")))
     counted = words.groupBy("word").agg(F.sum("n").alias("n")).withColumn("rarity", -F.length(F.bin("n")))
@@ -190,23 +235,24 @@ def ranked_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     table = np.array([r[1:] for r in classes], np.int64).reshape(-1, 3)
     found = (words.join(ranked.select("word", "position"), "word")
              .groupBy("chunk").agg(F.collect_list(F.struct("id", "position")).alias("ranks")))
-    coded = chunks.select("chunk", "numbers", "sizes", "ids").join(found, "chunk", "left")
-    return stored(coded.select("chunk", "numbers", "sizes", "ids", "ranks.id", "ranks.position")
-                  .toDF("chunk", "numbers", "sizes", "ids", "word_ids", "word_ranks"), "ranked-words"), Vocabulary(*table.T)
+    coded = chunks.select("chunk", "rows", "sizes", "ids").join(found, "chunk", "left")
+    return stored(coded.select("chunk", "rows", "sizes", "ids", F.col("ranks.id").alias("word_ids"),
+                               F.col("ranks.position").alias("word_ranks")), "ranked-words"), Vocabulary(*table.T)
 
 
-def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(numbers of the texts, their sizes in words, ranks of all their words) of each chunk."""
+def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
+    """(number, rows, sizes of their texts in words, ranks of all words) of each chunk."""
     for batch in batches:
         for i in range(batch.num_rows):
-            numbers, sizes = (np.frombuffer(batch.column(c)[i].as_py(), np.int64) for c in (1, 2))
-            ids = np.frombuffer(batch.column(3)[i].as_py(), np.int32)
+            number, rows, sizes, packed, word_ids, word_ranks = (column[i] for column in batch.columns)
+            sizes = np.frombuffer(sizes.as_py(), np.int64)
             ranks = np.zeros(0, np.int64)
-            if len(ids):
-                word_ids, word_ranks = (batch.column(c)[i].values.to_numpy() for c in (4, 5))
-                ranks = np.empty(len(word_ids), np.int64)
-                ranks[word_ids] = word_ranks
-            yield numbers, sizes, ranks[ids]
+            if sizes.any():
+                ids = np.frombuffer(pa.decompress(packed.as_py(), int(sizes.sum()) * 4, codec="zstd"), np.int32)
+                ranks = np.empty(len(word_ids.values), np.int64)
+                ranks[word_ids.values.to_numpy()] = word_ranks.values.to_numpy()
+                ranks = ranks[ids]
+            yield number.as_py(), rows.values, sizes, ranks
 
 
 def masked_words(chunk: int, n: int, turn: int, rounds: int) -> np.ndarray:
@@ -229,13 +275,14 @@ def train(chunks: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Wi
         def learn(batches, shared=shared, turn=turn, rate=0.1 / (1 + turn)):
             words, weights = shared.value
             local, seen = WindowNetwork(words, weights.copy()), 0
-            for numbers, sizes, ranks in read_chunks(batches):
-                masked = masked_words(int(numbers[0]), len(ranks), turn, rounds)
+            for number, _, sizes, ranks in read_chunks(batches):
+                masked = masked_words(number, len(ranks), turn, rounds)
                 windows = words.windows(ranks, sizes)
-                for i in range(0, len(masked), _AT_ONCE // 8):
-                    some = masked[i:i + _AT_ONCE // 8]
+                while len(masked):
+                    step = min(_FIRST_STEP + seen // 64, _AT_ONCE)
+                    some, masked = masked[:step], masked[step:]
                     local.learn(windows[some], ranks[some], rate)
-                seen += len(masked)
+                    seen += len(some)
             if seen:
                 yield block_row(0, np.append(local.weights.astype(np.float64) * seen, seen))
 
@@ -248,32 +295,32 @@ def train(chunks: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Wi
 
 
 def with_pseudo_likelihood(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with n_words, log_likelihood and mean_log_likelihood of each whole text.
+    """n_words, log_likelihood and mean_log_likelihood of each whole text, beside the other columns of ``docs``.
 
     The log-likelihood is the sum, over all words, of the log-probability of the
     word given those around it, by a network trained on ``docs``. The
     probabilities of all distinct words of ``docs`` sum to one at every place.
-    Null and empty texts have no words and get 0 for all three. Columns of
-    ``docs`` with these names are replaced.
+    Null and empty texts have no words and get 0 for all three. Repeated rows
+    are scored one by one; an empty table gives no rows. Columns of ``docs``
+    with the names of the results are replaced.
     """
     added = ["n_words", "log_likelihood", "mean_log_likelihood"]
-    kept, number = other_columns(docs, added), free_name(docs, "number")
-    text = free_name(docs, "scored_text")
-    numbered = docs.select(*(column(c) for c in kept if c != text_col), column(text_col).alias(text),
-                           F.monotonically_increasing_id().alias(number))
-    rows = stored(numbered, "numbered-documents")
-    chunks, vocabulary = ranked_words(rows.select(number, column(text).cast("binary")))
+    kept = other_columns(docs, [text_col, *added])
+    row = F.struct(F.lit(True).alias(added[0]), *map(column, kept))  # never without a field
+    chunks, vocabulary = ranked_words(docs.select(row.alias("row"), column(text_col).cast("binary").alias("text")))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, train(chunks, vocabulary).weights))
 
     def score(batches):
         network = WindowNetwork(*shared.value)
-        for numbers, sizes, ranks in read_chunks(batches):
+        for _, rows, sizes, ranks in read_chunks(batches):
             windows, logs = network.vocabulary.windows(ranks, sizes), np.zeros(len(ranks))
             for i in range(0, len(ranks), _AT_ONCE):
                 logs[i:i + _AT_ONCE] = network.log_probabilities(windows[i:i + _AT_ONCE], ranks[i:i + _AT_ONCE])
             total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (numbers, sizes, total, total / np.maximum(sizes, 1))],
-                                             names=[number, *added])
+            yield pa.RecordBatch.from_arrays([rows, *(pa.array(x) for x in (sizes, total, total / np.maximum(sizes, 1)))],
+                                             names=["row", *added])
 
-    scores = chunks.mapInArrow(score, f"{number} bigint, n_words bigint, log_likelihood double, mean_log_likelihood double")
-    return rows.join(scores, number).select(*(column(text if c == text_col else c).alias(c) for c in kept), *added)
+    schema = T.StructType().add("row", chunks.schema["rows"].dataType.elementType)
+    for name, kind in zip(added, ["long", "double", "double"]):
+        schema = schema.add(name, kind)
+    return chunks.mapInArrow(score, schema).select(*(F.col("row").getField(c).alias(c) for c in kept), *added)
