@@ -7,11 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.sharding import running_totals
 from cohortlens.llm.tables import block_row, block_value, column, merged_blocks, other_columns, stored
 
 #: Words on each side that the network sees.
@@ -193,7 +192,8 @@ def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def chunk() -> pa.RecordBatch:
         ids, own = np.concatenate(texts), pa.concat_arrays(rows)
         sizes = np.array([len(t) for t in texts], np.int64)
-        packed = pa.compress(ids.tobytes(), codec="zstd", asbytes=True)
+        planes = ids.view(np.uint8).reshape(-1, 4).T  # equal bytes of all numbers side by side pack best
+        packed = pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
         row = [pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own), pa.array([sizes.tobytes()], pa.binary()),
                pa.array([packed], pa.binary()), pa.array([list(known)], pa.list_(pa.binary())),
                pa.array([np.bincount(ids, minlength=len(known))], pa.list_(pa.int64()))]
@@ -230,28 +230,42 @@ def ranked_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     words = (chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("id", "w"))
              .select("chunk", "id", F.col("w.words").alias("word"), F.col("w.counts").alias("n")))
     counted = words.groupBy("word").agg(F.sum("n").alias("n")).withColumn("rarity", -F.length(F.bin("n")))
-    ranked = stored(running_totals(counted, ["rarity", "word"], "n", "word-ranges"), "word-ranks")
+    ranked = in_order(counted, ["rarity", "word"])
     classes = ranked.groupBy("rarity").agg(F.min("position"), F.count("*"), F.sum("n")).orderBy("rarity").collect()
     table = np.array([r[1:] for r in classes], np.int64).reshape(-1, 3)
     found = (words.join(ranked.select("word", "position"), "word")
-             .groupBy("chunk").agg(F.collect_list(F.struct("id", "position")).alias("ranks")))
+             .groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("id", "position"))).alias("ranks")))
     coded = chunks.select("chunk", "rows", "sizes", "ids").join(found, "chunk", "left")
-    return stored(coded.select("chunk", "rows", "sizes", "ids", F.col("ranks.id").alias("word_ids"),
-                               F.col("ranks.position").alias("word_ranks")), "ranked-words"), Vocabulary(*table.T)
+    return stored(coded.select("chunk", "rows", "sizes", "ids", F.col("ranks.position").alias("word_ranks")),
+                  "ranked-words"), Vocabulary(*table.T)
+
+
+def in_order(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` stored once, with position: how many rows come before in ``order``.
+
+    Rows are sorted in ranges and numbered inside each; the sizes of the ranges
+    before, one row a range, are added when the table is read.
+    """
+    numbered = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                      .withColumn("number", F.monotonically_increasing_id()), "ordered-rows")
+    ranges = numbered.groupBy(F.shiftright("number", 33).alias("range_no")).agg(F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy("range_no")) - F.col("rows") - F.shiftleft("range_no", 33)
+    return (numbered.withColumn("range_no", F.shiftright("number", 33))
+            .join(F.broadcast(ranges.select("range_no", before.alias("before"))), "range_no")  # one row a range
+            .withColumn("position", F.col("number") + F.col("before")).drop("range_no", "before", "number"))
 
 
 def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
     """(number, rows, sizes of their texts in words, ranks of all words) of each chunk."""
     for batch in batches:
         for i in range(batch.num_rows):
-            number, rows, sizes, packed, word_ids, word_ranks = (column[i] for column in batch.columns)
+            number, rows, sizes, packed, word_ranks = (values[i] for values in batch.columns)
             sizes = np.frombuffer(sizes.as_py(), np.int64)
             ranks = np.zeros(0, np.int64)
             if sizes.any():
-                ids = np.frombuffer(pa.decompress(packed.as_py(), int(sizes.sum()) * 4, codec="zstd"), np.int32)
-                ranks = np.empty(len(word_ids.values), np.int64)
-                ranks[word_ids.values.to_numpy()] = word_ranks.values.to_numpy()
-                ranks = ranks[ids]
+                planes = np.frombuffer(pa.decompress(packed.as_py(), int(sizes.sum()) * 4, codec="zstd"), np.uint8)
+                ids = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
+                ranks = word_ranks.values.to_numpy()[ids]
             yield number.as_py(), rows.values, sizes, ranks
 
 
