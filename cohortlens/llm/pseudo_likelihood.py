@@ -330,7 +330,7 @@ def with_pseudo_likelihood(docs: DataFrame, text_col: str = "text") -> DataFrame
             windows, logs = network.vocabulary.windows(ranks, sizes), np.zeros(len(ranks))
             for i in range(0, len(ranks), _AT_ONCE):
                 logs[i:i + _AT_ONCE] = network.log_probabilities(windows[i:i + _AT_ONCE], ranks[i:i + _AT_ONCE])
-            total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+            total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes)).astype(float)  # no words: integers
             yield pa.RecordBatch.from_arrays([rows, *(pa.array(x) for x in (sizes, total, total / np.maximum(sizes, 1)))],
                                              names=["row", *added])
 

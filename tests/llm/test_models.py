@@ -110,6 +110,23 @@ def test_probabilities_of_all_words_sum_to_one(spark, documents):
     assert math.isclose(np.exp(network.log_probabilities(windows, np.arange(700))).sum(), 1, rel_tol=1e-4)
 
 
+def test_scores_stand_beside_the_other_columns(spark, documents):
+    docs = documents(*ODD, clashes=True).withColumn("N_words", F.lit("old"))
+    got = pseudo_likelihood.with_pseudo_likelihood(docs)
+    kept = [c for c in docs.columns if c not in ("text", "N_words")]
+    assert got.columns == [*kept, "n_words", "log_likelihood", "mean_log_likelihood"]
+    expected = sorted((r[0] or 0, len((r[1] or "").split())) for r in ODD)
+    assert sorted((r.doc_id or 0, r.n_words) for r in got.collect()) == expected
+    only_text = pseudo_likelihood.with_pseudo_likelihood(docs.select("text"))
+    assert sorted(r.n_words for r in only_text.collect()) == sorted(n for _, n in expected)
+
+
+def test_positions_follow_the_order(spark):
+    rows = spark.range(5000).selectExpr("id % 7 as a", "id as b").repartition(5)
+    got = pseudo_likelihood.in_order(rows, ["a", "b"]).collect()
+    assert [r.position for r in sorted(got, key=lambda r: (r.a, r.b))] == list(range(5000))
+
+
 def test_every_word_is_masked_in_one_round():
     rounds = [pseudo_likelihood.masked_words(7, 1000, turn, 3) for turn in range(3)]
     assert sorted(np.concatenate(rounds)) == list(range(1000)) and min(map(len, rounds)) > 250
