@@ -9,9 +9,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens import session
 from cohortlens.operators import quality, timeline
 from cohortlens.plans import inputs, jobs
-from cohortlens.sources.tables import delivery_glob, stream_raw_events
+from cohortlens.sources.tables import RAW_EVENT_SCHEMA, delivery_glob, stream_raw_events
 from cohortlens.streaming import jobs as streams
 from tests.conftest import data_dir, rows_of_spark
 
@@ -112,3 +113,16 @@ def test_stream_restart_adds_nothing(spark, folder):
             streams.daily_active_users(streams.stage_stream(src)), out, cp))
     df = spark.read.parquet(out)
     assert df.count() == df.select("event_date").distinct().count() > 0
+
+
+def test_fact_upsert_takes_a_backlog_of_files_together(spark, tmp_path):
+    at = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+    for name in ("event_stream", "event_increment"):  # events made up for this test
+        rows = [(f"{name}-{i}", at + dt.timedelta(days=i), None, "like", None, None, "web", None, "sg", at) for i in range(6)]
+        spark.createDataFrame(rows, RAW_EVENT_SCHEMA).repartition(3, "user_id").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.stream_fact_upsert(spark, str(tmp_path)).count() == 12
+    batches = session.table_dir(spark, str(tmp_path), "streams/facts") + "/users"
+    assert spark.read.parquet(batches).select("batch_id").distinct().count() == 1
+    late = [("event_stream-0", at + dt.timedelta(hours=h), None, "like", None, None, "web", None, "sg", at) for h in (0, 1)]
+    spark.createDataFrame(late, RAW_EVENT_SCHEMA).write.mode("append").parquet(f"{tmp_path}/event_increment.parquet")
+    assert jobs.stream_fact_upsert(spark, str(tmp_path)).count() == 13  # one is sent again, one is new
