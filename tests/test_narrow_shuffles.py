@@ -1,10 +1,10 @@
-"""What follows from a single row is found after a shuffle, not sent along."""
+"""What follows from a single row, its periods included, is found after a shuffle, not sent along."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from cohortlens.operators import facts, staging
+from cohortlens.operators import engagement, facts, reports, staging, users
 from cohortlens.sources.tables import RAW_EVENT_SCHEMA
 
 
@@ -18,3 +18,24 @@ def test_event_ids_are_found_after_the_shuffles(spark):
     for df, shuffle in ((staged, "Window"), (fact, "Join")):
         plan = df._jdf.queryExecution().optimizedPlan().toString()
         assert "event_id" not in plan[plan.index(shuffle):]
+
+
+def visits(spark):
+    """Three events of two users, made up for these tests."""
+    at = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+    rows = [(u, at + dt.timedelta(hours=h), None, "like", None, None, "web", None, "sg", at) for u, h in (("a", 0), ("a", 1), ("b", 0))]
+    staged = staging.stage_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA))
+    dim = users.user_dimension(staged)
+    return facts.event_facts(staged, dim), dim
+
+
+def repeated_after_shuffle(df) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "RepartitionByExpression" in plan and plan.index("Generate") < plan.index("RepartitionByExpression")
+
+
+def test_rollup_repeats_events_for_the_grains_after_the_shuffle(spark):
+    rollup = engagement.engagement_rollup(*visits(spark))
+    assert repeated_after_shuffle(rollup)
+    assert sorted((r.period, r.total_user, r.social_events) for r in rollup.collect()) == [
+        ("Daily", 2, 3), ("Monthly", 2, 3), ("Weekly", 2, 3)]
