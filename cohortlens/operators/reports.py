@@ -116,9 +116,9 @@ def event_type_distribution(facts: DataFrame, grains=REPORT_GRAINS) -> DataFrame
 def user_segments(facts: DataFrame, users: DataFrame, grains=REPORT_GRAINS) -> DataFrame:
     """Distinct active users per period by channel, by country, by platform.
 
-    Each event is expanded to its three (dimension, value) pairs; the distinct
-    count is planned as a partial aggregate on (keys, user_id), so repeated
-    events of one user collapse before the shuffle.
+    Each event is expanded to its three (dimension, value) pairs. Those of one user
+    and value meet in one task before they are repeated for the grains, so a task
+    holds its share of the users only, and counts are all that is shuffled again.
     """
     joined = with_user_columns(facts, users, ["acquisition_channel"])
     dims = F.array(
@@ -126,10 +126,10 @@ def user_segments(facts: DataFrame, users: DataFrame, grains=REPORT_GRAINS) -> D
                  F.col("acquisition_channel").alias("value")),
         F.struct(F.lit("country").alias("dimension"), F.col("country").alias("value")),
         F.struct(F.lit("platform").alias("dimension"), F.col("platform").alias("value")))
-    rows = explode_grains(joined.select("user_id", "event_date", F.inline(dims)),
-                          "event_date", grains)
-    return rows.groupBy("period", "activity_date", "dimension", "value").agg(
-        F.countDistinct("user_id").alias("users"))
+    dealt = joined.select("user_id", "event_date", F.inline(dims)).repartition("user_id", "dimension", "value")
+    keys = ["period", "activity_date", "dimension", "value"]
+    return (explode_grains(dealt, "event_date", grains).select(*keys, "user_id").distinct()
+            .groupBy(*keys).agg(F.count("user_id").alias("users")))
 
 
 def period_over_period_growth(summary: DataFrame) -> DataFrame:

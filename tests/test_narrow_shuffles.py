@@ -39,3 +39,10 @@ def test_rollup_repeats_events_for_the_grains_after_the_shuffle(spark):
     assert repeated_after_shuffle(rollup)
     assert sorted((r.period, r.total_user, r.social_events) for r in rollup.collect()) == [
         ("Daily", 2, 3), ("Monthly", 2, 3), ("Weekly", 2, 3)]
+
+
+def test_segments_repeat_events_for_the_grains_after_the_shuffle(spark):
+    found = reports.user_segments(*visits(spark)).where("period = 'Weekly'")
+    assert repeated_after_shuffle(found)
+    assert sorted((r.dimension, r.value, r.users) for r in found.collect()) == [
+        ("acquisition_channel", "unknown", 2), ("country", "SG", 2), ("platform", "web", 2)]
