@@ -126,3 +126,23 @@ def test_fact_upsert_takes_a_backlog_of_files_together(spark, tmp_path):
     late = [("event_stream-0", at + dt.timedelta(hours=h), None, "like", None, None, "web", None, "sg", at) for h in (0, 1)]
     spark.createDataFrame(late, RAW_EVENT_SCHEMA).write.mode("append").parquet(f"{tmp_path}/event_increment.parquet")
     assert jobs.stream_fact_upsert(spark, str(tmp_path)).count() == 13  # one is sent again, one is new
+
+
+# Two deliveries of events made up for this test. The second has one that is too late, one sent
+# again with an earlier kind, one in the session that was open, and one much later.
+DELIVERED = [
+    [(1, 9, 0, "share"), (1, 9, 10, "like"), (10, 9, 0, "share")],
+    [(1, 9, 20, "like"), (10, 9, 0, "like"), (10, 9, 20, "share"), (20, 9, 0, "like")]]
+
+
+@pytest.mark.parametrize("job, name, row, first, second", [
+    (jobs.stream_daily_active_users, "daily-active-users", lambda r: (r.event_date.day, r.active_users, r.events), [(1, 1, 2)], [(10, 1, 2)]),
+])
+def test_results_wait_for_the_watermark_in_files(spark, tmp_path, job, name, row, first, second):
+    for events, want in zip(DELIVERED, (first, first + second)):
+        rows = [("a", dt.datetime(2025, 3, day, hour, minute, tzinfo=dt.timezone.utc), None, kind, None, None, "web", None, "sg", None)
+                for day, hour, minute, kind in events]
+        spark.createDataFrame(rows, RAW_EVENT_SCHEMA).write.mode("append").parquet(f"{tmp_path}/event_stream.parquet")
+        assert sorted(map(row, job(spark, str(tmp_path)).collect())) == want
+    checkpoint = session.table_dir(spark, str(tmp_path), f"streams/{name}/checkpoint").removeprefix("file:")
+    assert os.path.isdir(f"{checkpoint}/commits") and not os.path.exists(f"{checkpoint}/state")
