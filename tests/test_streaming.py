@@ -138,6 +138,7 @@ DELIVERED = [
 @pytest.mark.parametrize("job, name, row, first, second", [
     (jobs.stream_daily_active_users, "daily-active-users", lambda r: (r.event_date.day, r.active_users, r.events), [(1, 1, 2)], [(10, 1, 2)]),
     (jobs.stream_user_sessions, "user-sessions", lambda r: (r.session_start.day, r.events), [(1, 2)], [(10, 2)]),
+    (jobs.stream_settled_events, "settled-events", lambda r: (r.event_date.day, r.event_type), [(1, "like"), (1, "share")], [(10, "like"), (10, "share")]),
 ])
 def test_results_wait_for_the_watermark_in_files(spark, tmp_path, job, name, row, first, second):
     for events, want in zip(DELIVERED, (first, first + second)):
