@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,9 +109,13 @@ def churn_scores(staged: DataFrame, cutoff_month) -> DataFrame:
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01)])
-    model = pipe.fit(train)
-    return model.transform(score).select(
-        "user_id", vector_to_array("probability")[1].alias("churn_probability"))
+    _, scaler, learned = pipe.fit(train).stages
+    # scored by plain columns: functions over vectors would go along to each task
+    margin = F.lit(float(learned.intercept))
+    for name, weight, deviation in zip(CHURN_FEATURES, learned.coefficients, scaler.std):
+        if deviation > 0:  # the scaler makes constant features zero
+            margin = margin + F.col(name) * F.lit(float(weight / deviation))
+    return score.select("user_id", (1.0 / (1.0 + F.exp(-margin))).alias("churn_probability"))
 
 
 SEGMENT_FEATURES = ["total_events", "active_months", "miles_earned", "miles_redeemed",

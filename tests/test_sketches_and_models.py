@@ -103,6 +103,11 @@ def test_churn_prediction_auc(spark, folder):
     assert auc >= 0.65
 
 
+def test_churn_scores_are_plain_columns(spark, folder):
+    scores = jobs.churn_prediction(spark, folder)
+    assert "UDF" not in scores._jdf.queryExecution().toString()
+
+
 def test_kmeans_segments_cover_users(spark, folder):
     seg = jobs.user_kmeans_segments(spark, folder)
     users = inputs.staged(spark, folder).select("user_id").distinct().count()
