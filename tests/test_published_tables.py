@@ -142,3 +142,19 @@ def test_deliveries_rewrite_only_the_users_they_touch(spark, two_deliveries):
               user_log.update_report(spark, root, ["facts", "users"]).collect()}
     assert report == {(1, "facts"): (3, 4), (2, "facts"): (2, 3), (3, "facts"): (2, 3),
                       (1, "users"): (3, 3), (2, "users"): (2, 2), (3, "users"): (2, 2)}
+
+
+def test_backlog_equals_its_deliveries_taken_in_turn(spark, two_deliveries):
+    first, second = two_deliveries
+    third = spark.createDataFrame([event("b", 1, hour=9), event("b", 2, kind="like"), event("x:y", 4)], RAW_EVENT_SCHEMA)
+    in_turn, together = (session.new_output_dir(spark, "user-log") for _ in range(2))
+    tables = list(user_log.TABLES)
+    for number, raw in enumerate([first, second, third], 1):
+        user_log.take_in(in_turn, number, raw, tables)
+    user_log.take_in(together, 1, first, tables)
+    for _ in range(2):  # the second time changes nothing
+        user_log.take_in_backlog(together, second.withColumn("delivery_no", F.lit(2)).unionByName(
+            third.withColumn("delivery_no", F.lit(3))), tables)
+        for table in ["events", *tables]:
+            want = spark.read.parquet(f"{in_turn}/{table}")
+            assert rows_of_spark(spark.read.parquet(f"{together}/{table}"), want.columns) == rows_of_spark(want), table
