@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cohortlens.operators import engagement, facts, reports, staging, users
+from cohortlens.operators import engagement, facts, growth, insights, reports, staging, users
 from cohortlens.sources.tables import RAW_EVENT_SCHEMA
 
 
@@ -46,3 +46,14 @@ def test_segments_repeat_events_for_the_grains_after_the_shuffle(spark):
     assert repeated_after_shuffle(found)
     assert sorted((r.dimension, r.value, r.users) for r in found.collect()) == [
         ("acquisition_channel", "unknown", 2), ("country", "SG", 2), ("platform", "web", 2)]
+
+
+def test_gaps_read_only_users_and_times(spark):
+    at = dt.datetime(2025, 3, 31, tzinfo=dt.timezone.utc)  # a Monday
+    rows = [("a", at + dt.timedelta(days=d), None, "like", None, None, "web", None, "sg", at) for d in (0, 0, 1, 9, 62)]  # made up for this test
+    staged = staging.stage_events(spark.createDataFrame(rows, RAW_EVENT_SCHEMA), times_only=True)
+    gaps = insights.resurrection_gaps(growth.growth_per_user(staged))
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert "min(" not in plan and "max_by" not in plan
+    assert sorted((r.period, r.gap_periods, r.resurrections) for r in gaps.collect()) == [
+        ("Daily", 7, 1), ("Daily", 52, 1), ("Monthly", 1, 1), ("Weekly", 6, 1)]
