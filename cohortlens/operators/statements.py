@@ -23,9 +23,11 @@ def monthly_statements(raw: DataFrame, first: dt.date, last: dt.date) -> DataFra
     replaces another. All months come from one pass over the rows.
     """
     month = F.greatest(F.trunc(F.greatest("event_date", F.to_date("loaded_at")), "month"), F.lit(first))
+    instant = ["user_id", "event_month", "event_time"]
     known = (clean_events(raw, also=["loaded_at"]).withColumn("month", month).where(F.col("month") <= F.lit(last))
-             .groupBy("user_id", "event_time", "event_month", "month").agg(F.min(survivor_rank()).alias("row")))
-    so_far = Window.partitionBy("user_id", "event_time").orderBy("month")
+             .repartition("user_id", "event_month")  # serves all steps up to the sums of a user's month, so few of them are held and sent
+             .groupBy(*instant, "month").agg(F.min(survivor_rank()).alias("row")))
+    so_far = Window.partitionBy(*instant).orderBy("month")
     counted = known.withColumn("row", F.min("row").over(so_far)).withColumn("replaced", F.lag("row").over(so_far))
 
     def booked(event_type: str) -> Column:
@@ -39,14 +41,15 @@ def monthly_statements(raw: DataFrame, first: dt.date, last: dt.date) -> DataFra
             "redeemed": F.when(is_own, booked(REDEEM)).otherwise(0.0),
             "adjustments": F.when(is_own, 0.0).otherwise(booked(EARN) - booked(REDEEM))}.items()))
     amounts = ["earned", "redeemed", "adjustments"]
-    months = bookings.groupBy("user_id").agg(F.min("month").alias("since")).select(
-        "user_id", F.explode(F.expr(f"sequence(since, DATE '{last}', INTERVAL 1 MONTH)")).alias("month"),
-        *(F.lit(0.0).alias(c) for c in amounts))
-    lines = bookings.unionByName(months).groupBy("user_id", "month").agg(*(F.sum(c).alias(c) for c in amounts))
+    booked_months = bookings.groupBy("user_id", "month").agg(*(F.sum(c).alias(c) for c in amounts))
     change = F.col("earned") - F.col("redeemed") + F.col("adjustments")
-    closing = F.sum(change).over(Window.partitionBy("user_id").orderBy("month"))
-    return (lines.withColumn("closing_balance", closing).withColumn("opening_balance", F.col("closing_balance") - change)
-            .withColumnRenamed("month", "statement_month").select(*STATEMENT_COLUMNS))
+    user = Window.partitionBy("user_id").orderBy("month")
+    lines = booked_months.select("*", F.sum(change).over(user).alias("closing_balance"),
+                                 F.coalesce(F.add_months(F.lead("month").over(user), -1), F.lit(last)).alias("until"))
+    # months without bookings follow from the one before them, so they are added last
+    lines = lines.select("*", F.explode(F.expr("sequence(month, until, INTERVAL 1 MONTH)")).alias("statement_month"))
+    lines = lines.withColumns({c: F.when(F.col("statement_month") == F.col("month"), F.col(c)).otherwise(0.0) for c in amounts})
+    return lines.withColumn("opening_balance", F.col("closing_balance") - change).select(*STATEMENT_COLUMNS)
 
 
 _CUTOFFS = [(y, m) for y in (2024, 2025) for m in range(1, 13) if (y, m) <= (2025, 6)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cohortlens.operators import engagement, facts, growth, insights, reports, staging, users
+from cohortlens.operators import engagement, facts, growth, insights, reports, staging, statements, users
 from cohortlens.sources.tables import RAW_EVENT_SCHEMA
 
 
@@ -57,3 +57,13 @@ def test_gaps_read_only_users_and_times(spark):
     assert "min(" not in plan and "max_by" not in plan
     assert sorted((r.period, r.gap_periods, r.resurrections) for r in gaps.collect()) == [
         ("Daily", 7, 1), ("Daily", 52, 1), ("Monthly", 1, 1), ("Weekly", 6, 1)]
+
+
+def test_statements_shuffle_the_events_once(spark):
+    at = dt.datetime(2025, 3, 5, tzinfo=dt.timezone.utc)
+    raw = spark.createDataFrame([("a", at, None, "miles_earned", None, 5.0, "web", None, "sg", at)], RAW_EVENT_SCHEMA)  # made up for this test
+    lines = statements.monthly_statements(raw, dt.date(2025, 3, 1), dt.date(2025, 4, 1))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1 and "Union" not in plan  # months without bookings are added after the sums
+    assert not any("Exchange" in line and "event_time" in line for line in plan.splitlines())
+    assert sorted((r.statement_month.month, r.earned, r.closing_balance) for r in lines.collect()) == [(3, 5.0, 5.0), (4, 0.0, 5.0)]
